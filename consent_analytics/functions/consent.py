@@ -20,8 +20,9 @@ _LIST_PATHS = {
     "vendors_enabled": ("vendors", "enabled"),
     "vendors_disabled": ("vendors", "disabled"),
 }
-# A schema that matches any JSON object and no other value.
-_ANY_OBJECT = T.StructType([T.StructField("__never_a_key__", T.StringType())])
+# Parsed as an array of objects, an object gives one element, any other
+# non-array value gives null.
+_OBJECTS = T.ArrayType(T.StructType([T.StructField("_", T.StringType())]))
 
 
 def _as_column(token: Column | str) -> Column:
@@ -49,8 +50,13 @@ def decode_token(token: Column | str, names: list[str] | None = None) -> Column:
 
 
 def token_is_object(token: Column | str) -> Column:
-    """True when the token parses as a JSON object, false otherwise (null text included)."""
-    return F.coalesce(F.from_json(_as_column(token), _ANY_OBJECT).isNotNull(), F.lit(False))
+    """True when the token parses as a JSON object, false otherwise (null text included).
+
+    Text after the first complete value is ignored, as in decoding.
+    """
+    t = _as_column(token)
+    parses = F.from_json(t, _OBJECTS).isNotNull()
+    return F.coalesce(parses & t.rlike(r"^\s*\{"), F.lit(False))
 
 
 def consent_flag(token: Column | str) -> Column:

@@ -30,7 +30,11 @@ def is_complete(required: list[str] = REQUIRED_COLUMNS) -> Column:
 
 
 def survivor_rank(required: list[str] = REQUIRED_COLUMNS) -> Column:
-    """Struct whose ascending order is the survivor order (nulls last per field)."""
+    """Struct whose ascending order is the survivor order (nulls last per field).
+
+    Each value appears once, so the row can be rebuilt from the struct and
+    nothing is carried twice through the shuffle.
+    """
     fields = [(~is_complete(required)).alias("incomplete")]
     for i, path in enumerate(SURVIVOR_ORDER):
         fields.append(F.col(path).isNull().alias(f"n{i}"))
@@ -40,12 +44,39 @@ def survivor_rank(required: list[str] = REQUIRED_COLUMNS) -> Column:
     return F.struct(*fields)
 
 
+def _rebuild_row(best: Column) -> dict[str, Column]:
+    user = F.when(
+        ~best.getField("no_user"),
+        F.struct(
+            best.getField("v3").alias("id"),
+            best.getField("v4").alias("country"),
+            best.getField("v5").alias("token"),
+        ),
+    )
+    return {
+        "datetime": best.getField("v0").alias("datetime"),
+        "type": best.getField("v1").alias("type"),
+        "domain": best.getField("v2").alias("domain"),
+        "user": user.alias("user"),
+    }
+
+
 def deduplicate(raw: DataFrame, key: list[str] = DEDUP_KEY) -> DataFrame:
     """One row per ``key`` (arrival hour and event id), keeping the fixed survivor.
 
     The schema is unchanged. The result is idempotent and independent of
     input order and partitioning.
     """
+    columns = raw.columns
+    if sorted(columns) != sorted(RAW_COLUMNS) or sorted(key) != sorted(DEDUP_KEY):
+        return _deduplicate_any(raw, key)
+    best = F.min(survivor_rank()).alias("best")
+    rebuilt = _rebuild_row(F.col("best"))
+    out = raw.groupBy(*key).agg(best)
+    return out.select(*[rebuilt.get(c, F.col(c)) for c in columns])
+
+
+def _deduplicate_any(raw: DataFrame, key: list[str]) -> DataFrame:
     columns = raw.columns
     best = F.min(F.struct(survivor_rank().alias("rank"), F.struct(*columns).alias("row")))
     return raw.groupBy(*key).agg(best.alias("best")).select(

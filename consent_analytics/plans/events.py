@@ -102,7 +102,7 @@ SELECT *, list_filter([
     CASE WHEN id IS NULL THEN 'id' END, CASE WHEN datetime IS NULL THEN 'datetime' END,
     CASE WHEN type IS NULL THEN 'type' END, CASE WHEN domain IS NULL THEN 'domain' END,
     CASE WHEN "user" IS NULL THEN 'user' END, CASE WHEN datehour IS NULL THEN 'datehour' END
-  ], x -> x IS NOT NULL) AS missing
+  ], lambda x: x IS NOT NULL) AS missing
 FROM deduplicated
 WHERE id IS NULL OR datetime IS NULL OR type IS NULL OR domain IS NULL
    OR "user" IS NULL OR datehour IS NULL
