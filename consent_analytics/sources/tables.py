@@ -31,14 +31,19 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def create_raw_table(
-    spark: SparkSession, table: str, location: str, file_format: str = "parquet"
+    spark: SparkSession,
+    table: str,
+    location: str,
+    file_format: str = "parquet",
+    database_location: str | None = None,
 ) -> None:
     """Create the database and the hour-partitioned raw table if missing.
 
     Never drops a database or table; an existing table is left as it is.
     """
     database = _check_name(table).split(".")[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(RAW_SCHEMA)}) "
         f"USING {file_format} PARTITIONED BY (datehour) LOCATION '{location}'"
