@@ -44,7 +44,8 @@ def survivor_rank(required: list[str] = REQUIRED_COLUMNS) -> Column:
     return F.struct(*fields)
 
 
-def _rebuild_row(best: Column) -> dict[str, Column]:
+def survivor_fields(best: Column) -> dict[str, Column]:
+    """The raw columns other than the key, rebuilt from a ``survivor_rank`` struct."""
     user = F.when(
         ~best.getField("no_user"),
         F.struct(
@@ -71,7 +72,7 @@ def deduplicate(raw: DataFrame, key: list[str] = DEDUP_KEY) -> DataFrame:
     if sorted(columns) != sorted(RAW_COLUMNS) or sorted(key) != sorted(DEDUP_KEY):
         return _deduplicate_any(raw, key)
     best = F.min(survivor_rank()).alias("best")
-    rebuilt = _rebuild_row(F.col("best"))
+    rebuilt = survivor_fields(F.col("best"))
     out = raw.groupBy(*key).agg(best)
     return out.select(*[rebuilt.get(c, F.col(c)) for c in columns])
 

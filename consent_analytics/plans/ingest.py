@@ -22,6 +22,7 @@ from consent_analytics.runtime import (
     work_dir,
 )
 from consent_analytics.sources import archives, json_lines
+from consent_analytics.sources.paths import hour_of, is_hour_file, partition_of
 from consent_analytics.sources.tables import (
     create_raw_table,
     load_partitions,
@@ -54,6 +55,25 @@ def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_lines.file_inventory(read_event_lines(spark, data_dir))
 
 
+def landing_report_job(spark: SparkSession, landing_root: str, destination: str, rejected_path: str) -> DataFrame:
+    """JSON files in hour folders to the report, written as hour-partitioned Parquet.
+
+    Every ``.json`` file directly inside a ``datehour=<value>`` folder is read;
+    other files are skipped and listed in the rejected table with a reason.
+    Malformed lines stay as null rows until validation drops them.
+    """
+    lines = json_lines.read_landing_folder(spark, landing_root)
+    accepted = lines.where(is_hour_file("file_path"))
+    rows = json_lines.raw_rows(json_lines.parse_lines(accepted, hour_of("file_path")))
+    part = partition_of("file_path")
+    rejected = lines.where(~is_hour_file("file_path")).select("file_path").distinct().select(
+        "file_path", F.when(~part["valid"], "no_partition").otherwise("not_hour_json").alias("reason")
+    )
+    rejected.write.mode("overwrite").parquet(rejected_path)
+    write_report(metrics.hourly_report(cleaning.clean_events(rows)), destination)
+    return read_report(spark, destination)
+
+
 def archive_member_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows read from the zip archives, naming archive, member, line and element."""
     return archives.archive_events(read_event_archives(spark, data_dir))

@@ -14,8 +14,6 @@ and null for anything else. Rules:
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,19 +130,19 @@ def path_partitions(event_lines: DataFrame) -> DataFrame:
     )
 
 
+def relative_file_path(full_path: Column, root: str) -> Column:
+    """A listed file's path from the landing folder's own name on, like ``landing/<hour>/<file>``."""
+    name = root.rstrip("/").rsplit("/", 1)[-1]
+    return F.concat(F.lit(name + "/"), F.substring_index(full_path, "/" + name + "/", -1))
+
+
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Text lines of every file under a landing folder, with the file's path relative to ``root``.
+    """Text lines of every file under a landing folder: file_path and line.
 
     Files are listed recursively without partition discovery, so folders not
     of the form ``name=value`` do not break the read; the path decides later
-    which files count.
+    which files a load takes.
     """
-    base = root.rstrip("/")
-    lines = spark.read.option("recursiveFileLookup", "true").text(base)
-    full = F.col("_metadata.file_path")
-    relative = F.regexp_replace(full, r"^.*?/(" + _last_component(base) + r"/.*)$", "$1")
-    return lines.select(relative.alias("file_path"), F.col("value").alias("line"))
-
-
-def _last_component(path: str) -> str:
-    return re.escape(path.rstrip("/").rsplit("/", 1)[-1])
+    lines = spark.read.option("recursiveFileLookup", "true").text(root.rstrip("/"))
+    path = relative_file_path(F.col("_metadata.file_path"), root)
+    return lines.select(path.alias("file_path"), F.col("value").alias("line"))
