@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from consent_analytics.operators import audience, cleaning, tokens, visitors
-from consent_analytics.plans.sql import CLEAN_SQL
+from consent_analytics.plans.sql import CLEAN_FLAGGED_SQL, CLEAN_SQL, EVENT_TIME_SQL
 from consent_analytics.runtime import read_raw_events
 
 
@@ -164,3 +164,128 @@ SELECT domain, datehour, CAST(pageviews AS BIGINT) AS pageviews,
 FROM hourly
 """
 )
+
+
+CONSENT_RATE_BY_DOMAIN_SQL = (
+    CLEAN_FLAGGED_SQL
+    + """
+SELECT domain,
+       CAST(count(*) FILTER (WHERE event_type = 'pageview') AS BIGINT) AS pageviews,
+       CAST(count(*) FILTER (WHERE event_type = 'pageview' AND user_consent = 1) AS BIGINT) AS pageviews_with_consent,
+       CAST(count(*) FILTER (WHERE event_type = 'pageview' AND user_consent = 1) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE event_type = 'pageview'), 0) AS consent_rate
+FROM flagged GROUP BY domain
+"""
+)
+
+CONSENT_RATE_BY_COUNTRY_SQL = (
+    CLEAN_FLAGGED_SQL
+    + """
+SELECT user_country AS country, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE user_consent = 1) AS BIGINT) AS consented_events,
+       CAST(count(*) FILTER (WHERE user_consent = 1) AS DOUBLE) / count(*) AS consent_rate
+FROM flagged GROUP BY user_country
+"""
+)
+
+_HOURLY_RATES_SQL = (
+    CLEAN_FLAGGED_SQL
+    + """,
+rates AS (
+  SELECT domain, datehour,
+         CAST(count(*) FILTER (WHERE user_consent = 1) AS DOUBLE) / count(*) AS consent_rate
+  FROM flagged WHERE event_type = 'pageview' GROUP BY domain, datehour
+)"""
+)
+
+HOUR_OVER_HOUR_CONSENT_CHANGE_SQL = (
+    _HOURLY_RATES_SQL
+    + """
+SELECT domain, datehour, consent_rate,
+       lag(datehour) OVER (PARTITION BY domain ORDER BY datehour) AS previous_datehour,
+       consent_rate - lag(consent_rate) OVER (PARTITION BY domain ORDER BY datehour) AS change
+FROM rates
+"""
+)
+
+CONSENT_RATE_ANOMALIES_SQL = (
+    _HOURLY_RATES_SQL
+    + """,
+stats AS (
+  SELECT *, count(*) OVER (PARTITION BY domain) AS hours,
+         avg(consent_rate) OVER (PARTITION BY domain) AS mean_rate,
+         stddev_pop(consent_rate) OVER (PARTITION BY domain) AS sd_rate
+  FROM rates
+)
+SELECT domain, datehour, consent_rate, mean_rate, sd_rate FROM stats
+WHERE hours >= 24 AND sd_rate > 0 AND abs(consent_rate - mean_rate) > 3 * sd_rate
+"""
+)
+
+_TIMED_SQL = (
+    CLEAN_FLAGGED_SQL
+    + """,
+timed AS (
+  SELECT *, """
+    + EVENT_TIME_SQL.format(d="datetime")
+    + """ AS event_time
+  FROM flagged
+),
+known AS (SELECT * FROM timed WHERE user_id IS NOT NULL AND event_time IS NOT NULL)"""
+)
+
+VISITOR_LATEST_CONSENT_SQL = (
+    _TIMED_SQL
+    + """
+SELECT user_id, event_time AS last_event_time, domain, user_consent FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC, datehour DESC, event_id DESC) AS r
+  FROM known
+) WHERE r = 1
+"""
+)
+
+VISITOR_CONSENT_CHANGES_SQL = (
+    _TIMED_SQL
+    + """,
+ordered AS (
+  SELECT user_id, event_time, user_consent,
+         lag(user_consent) OVER (PARTITION BY user_id ORDER BY event_time, datehour, event_id) AS previous
+  FROM known
+)
+SELECT user_id, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE previous IS NOT NULL AND previous <> user_consent) AS BIGINT) AS changes,
+       min(event_time) FILTER (WHERE user_consent = 1) AS first_consent_time
+FROM ordered GROUP BY user_id
+"""
+)
+
+CONSENT_GIVEN_LATENCY_SQL = (
+    _TIMED_SQL
+    + """,
+asked AS (
+  SELECT domain, user_id, min(event_time) AS asked_at FROM known
+  WHERE event_type = 'consent.asked' GROUP BY ALL
+),
+pairs AS (
+  SELECT a.domain, a.user_id, a.asked_at, min(k.event_time) AS given_at
+  FROM asked a JOIN known k ON k.domain = a.domain AND k.user_id = a.user_id
+  WHERE k.event_type = 'consent.given' AND k.event_time >= a.asked_at GROUP BY ALL
+)
+SELECT domain, CAST(count(*) AS BIGINT) AS visitors,
+       CAST(quantile_disc((epoch_ms(given_at) - epoch_ms(asked_at)) // 1000, 0.5) AS BIGINT) AS median_seconds,
+       CAST(max((epoch_ms(given_at) - epoch_ms(asked_at)) // 1000) AS BIGINT) AS max_seconds
+FROM pairs GROUP BY domain
+"""
+)
+
+TOKEN_STATUS_BY_DOMAIN_SQL = (
+    CLEAN_FLAGGED_SQL
+    + """
+SELECT domain,
+       CAST(count(*) FILTER (WHERE token IS NULL) AS BIGINT) AS missing,
+       CAST(count(*) FILTER (WHERE token IS NOT NULL AND NOT readable) AS BIGINT) AS unreadable,
+       CAST(count(*) FILTER (WHERE readable AND user_consent = 0) AS BIGINT) AS not_consented,
+       CAST(count(*) FILTER (WHERE readable AND user_consent = 1) AS BIGINT) AS consented
+FROM flagged GROUP BY domain
+"""
+)

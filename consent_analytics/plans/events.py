@@ -9,7 +9,7 @@ from consent_analytics.functions.consent import consent_flag as consent_flag_of
 from consent_analytics.functions.consent import decode_token
 from consent_analytics.model import CLEAN_COLUMNS, PAGEVIEW, REQUIRED_COLUMNS
 from consent_analytics.operators import cleaning
-from consent_analytics.plans.sql import DEDUPLICATED_SQL
+from consent_analytics.plans.sql import CLEAN_FLAGGED_SQL, DEDUPLICATED_SQL, TOKEN_FLAGS_SQL
 from consent_analytics.runtime import read_raw_events, work_dir
 from consent_analytics.sources.tables import write_table
 
@@ -136,3 +136,35 @@ UNION ALL SELECT 'any', CAST(count(*) FILTER (WHERE id IS NULL OR datetime IS NU
     OR domain IS NULL OR "user" IS NULL OR datehour IS NULL) AS BIGINT) FROM deduplicated
 """
 )
+
+
+_RAW_FLAGS_SQL = "WITH" + TOKEN_FLAGS_SQL.replace("__SOURCE__", "web_events")
+
+NORMALIZE_EVENTS_SQL = (
+    _RAW_FLAGS_SQL
+    + """
+SELECT w.id AS event_id, w.type AS event_type, w.domain, w.datehour, w."user".id AS user_id,
+       w."user".country AS user_country, CAST(coalesce(f.flag, 0) AS INTEGER) AS user_consent
+FROM web_events w LEFT JOIN token_flags f ON f.t = w."user".token
+WHERE w.id IS NOT NULL AND w.datetime IS NOT NULL AND w.type IS NOT NULL
+  AND w.domain IS NOT NULL AND w."user" IS NOT NULL AND w.datehour IS NOT NULL
+"""
+)
+
+CONSENT_FLAG_SQL = (
+    _RAW_FLAGS_SQL
+    + """
+SELECT w.id, w.datehour, CAST(coalesce(f.flag, 0) AS INTEGER) AS user_consent
+FROM web_events w LEFT JOIN token_flags f ON f.t = w."user".token
+"""
+)
+
+_CLEAN_COLUMNS_SQL = "event_id, event_type, domain, datehour, user_id, user_country, user_consent"
+
+CLEAN_EVENTS_TABLE_SQL = CLEAN_FLAGGED_SQL + f"\nSELECT {_CLEAN_COLUMNS_SQL} FROM flagged"
+
+CONSENTED_EVENTS_SQL = CLEAN_FLAGGED_SQL + f"\nSELECT {_CLEAN_COLUMNS_SQL} FROM flagged WHERE user_consent = 1"
+
+PAGEVIEW_EVENTS_SQL = CLEAN_FLAGGED_SQL + f"\nSELECT {_CLEAN_COLUMNS_SQL} FROM flagged WHERE event_type = 'pageview'"
+
+RAW_TABLE_SCAN_SQL = "SELECT * FROM web_events"
