@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from consent_analytics.operators import audience, cleaning, tokens, visitors
-from consent_analytics.plans.sql import CLEAN_FLAGGED_SQL, CLEAN_SQL, EVENT_TIME_SQL
+from consent_analytics.plans.sql import CLEAN_FLAGGED_SQL, CLEAN_LISTED_SQL, CLEAN_SQL, EVENT_TIME_SQL
 from consent_analytics.runtime import read_raw_events
 
 
@@ -222,7 +222,7 @@ WHERE hours >= 24 AND sd_rate > 0 AND abs(consent_rate - mean_rate) > 3 * sd_rat
 """
 )
 
-_TIMED_SQL = (
+TIMED_SQL = (
     CLEAN_FLAGGED_SQL
     + """,
 timed AS (
@@ -235,7 +235,7 @@ known AS (SELECT * FROM timed WHERE user_id IS NOT NULL AND event_time IS NOT NU
 )
 
 VISITOR_LATEST_CONSENT_SQL = (
-    _TIMED_SQL
+    TIMED_SQL
     + """
 SELECT user_id, event_time AS last_event_time, domain, user_consent FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC, datehour DESC, event_id DESC) AS r
@@ -245,7 +245,7 @@ SELECT user_id, event_time AS last_event_time, domain, user_consent FROM (
 )
 
 VISITOR_CONSENT_CHANGES_SQL = (
-    _TIMED_SQL
+    TIMED_SQL
     + """,
 ordered AS (
   SELECT user_id, event_time, user_consent,
@@ -260,7 +260,7 @@ FROM ordered GROUP BY user_id
 )
 
 CONSENT_GIVEN_LATENCY_SQL = (
-    _TIMED_SQL
+    TIMED_SQL
     + """,
 asked AS (
   SELECT domain, user_id, min(event_time) AS asked_at FROM known
@@ -289,3 +289,37 @@ SELECT domain,
 FROM flagged GROUP BY domain
 """
 )
+
+PURPOSE_ENABLEMENT_COUNTS_SQL = (
+    CLEAN_LISTED_SQL
+    + """,
+items AS (SELECT DISTINCT datehour, event_id, user_id, unnest(purposes_enabled) AS purpose FROM listed)
+SELECT purpose, CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT user_id) AS BIGINT) AS visitors
+FROM items WHERE purpose IS NOT NULL GROUP BY purpose
+"""
+)
+
+VENDOR_ENABLEMENT_COUNTS_SQL = (
+    CLEAN_LISTED_SQL
+    + """,
+enabled AS (SELECT DISTINCT datehour, event_id, unnest(vendors_enabled) AS vendor FROM listed),
+disabled AS (SELECT DISTINCT datehour, event_id, unnest(vendors_disabled) AS vendor FROM listed),
+both_lists AS (
+  SELECT vendor, 1 AS e, 0 AS d FROM enabled WHERE vendor IS NOT NULL
+  UNION ALL SELECT vendor, 0, 1 FROM disabled WHERE vendor IS NOT NULL
+)
+SELECT vendor, CAST(sum(e) AS BIGINT) AS enabled_events, CAST(sum(d) AS BIGINT) AS disabled_events
+FROM both_lists GROUP BY vendor
+"""
+)
+
+PURPOSE_COOCCURRENCE_SQL = (
+    CLEAN_LISTED_SQL
+    + """,
+items AS (SELECT DISTINCT datehour, event_id, unnest(purposes_enabled) AS purpose FROM listed),
+known AS (SELECT * FROM items WHERE purpose IS NOT NULL)
+SELECT a.purpose AS purpose_a, b.purpose AS purpose_b, CAST(count(*) AS BIGINT) AS events
+FROM known a JOIN known b ON a.datehour = b.datehour AND a.event_id = b.event_id AND a.purpose < b.purpose
+GROUP BY ALL
+"""
+)

@@ -9,7 +9,7 @@ from consent_analytics.functions.consent import consent_flag as consent_flag_of
 from consent_analytics.functions.consent import decode_token
 from consent_analytics.model import CLEAN_COLUMNS, PAGEVIEW, REQUIRED_COLUMNS
 from consent_analytics.operators import cleaning
-from consent_analytics.plans.sql import CLEAN_FLAGGED_SQL, DEDUPLICATED_SQL, TOKEN_FLAGS_SQL
+from consent_analytics.plans.sql import CLEAN_FLAGGED_SQL, DEDUPLICATED_SQL, TOKEN_FLAGS_SQL, TOKEN_LISTS_SQL
 from consent_analytics.runtime import read_raw_events, work_dir
 from consent_analytics.sources.tables import write_table
 
@@ -168,3 +168,11 @@ CONSENTED_EVENTS_SQL = CLEAN_FLAGGED_SQL + f"\nSELECT {_CLEAN_COLUMNS_SQL} FROM
 PAGEVIEW_EVENTS_SQL = CLEAN_FLAGGED_SQL + f"\nSELECT {_CLEAN_COLUMNS_SQL} FROM flagged WHERE event_type = 'pageview'"
 
 RAW_TABLE_SCAN_SQL = "SELECT * FROM web_events"
+
+TOKEN_DECODE_SQL = (
+    "WITH"
+    + TOKEN_FLAGS_SQL.replace("__SOURCE__", "web_events")
+    + ","
+    + TOKEN_LISTS_SQL
+    + "\nSELECT * FROM token_lists"
+)

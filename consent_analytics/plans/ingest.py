@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from consent_analytics.model import CLEAN_COLUMNS, RAW_COLUMNS
 from consent_analytics.operators import cleaning, metrics, visitors
-from consent_analytics.plans.events import write_clean_table
+from consent_analytics.plans.audience import TIMED_SQL as AUDIENCE_TIMED_SQL
+from consent_analytics.plans.events import CLEAN_EVENTS_TABLE_SQL, DEDUPLICATE_EVENTS_SQL, write_clean_table
+from consent_analytics.plans.reports import HOURLY_CONSENT_REPORT_SQL
+from consent_analytics.plans.sql import over_source
 from consent_analytics.runtime import (
     checkpoint_root,
     read_event_archives,
@@ -22,6 +25,7 @@ from consent_analytics.runtime import (
     work_dir,
 )
 from consent_analytics.sources import archives, json_lines
+from consent_analytics.sources.lines_sql import DELIVERED_SQL
 from consent_analytics.sources.paths import hour_of, is_hour_file, partition_of
 from consent_analytics.sources.tables import (
     create_raw_table,
@@ -282,3 +286,93 @@ SELECT file_path, folder,
        ends_with(regexp_extract(file_path, '([^/]*)$', 1), '.json') AS is_json
 FROM parts
 """
+
+
+_RELOADED_SQL = (
+    "WITH"
+    + DELIVERED_SQL
+    + """,
+reloaded AS (
+  SELECT id, datetime, type, domain, "user", datehour FROM web_events
+  WHERE datehour NOT IN (SELECT DISTINCT datehour FROM delivered)
+  UNION ALL
+  SELECT id, datetime, type, domain, "user", datehour FROM delivered
+)"""
+)
+
+RAW_TABLE_LOAD_SQL = _RELOADED_SQL + "\nSELECT * FROM reloaded"
+
+HOUR_RELOAD_REPORT_SQL = (
+    _RELOADED_SQL + "\nSELECT * FROM (" + over_source(HOURLY_CONSENT_REPORT_SQL, "reloaded") + ")"
+)
+
+REPORT_HOUR_UPSERT_SQL = HOUR_RELOAD_REPORT_SQL
+
+REDELIVERY_DIFF_SQL = (
+    "WITH"
+    + DELIVERED_SQL
+    + """,
+stored AS (
+  SELECT id, datetime, type, domain, "user", datehour FROM web_events
+  WHERE datehour IN (SELECT DISTINCT datehour FROM delivered)
+),
+old AS ("""
+    + over_source(DEDUPLICATE_EVENTS_SQL, "stored")
+    + """),
+new AS ("""
+    + over_source(DEDUPLICATE_EVENTS_SQL, "delivered")
+    + """)
+SELECT coalesce(o.datehour, n.datehour) AS datehour, coalesce(o.id, n.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed'
+            WHEN o.datetime IS NOT DISTINCT FROM n.datetime AND o.type IS NOT DISTINCT FROM n.type
+             AND o.domain IS NOT DISTINCT FROM n.domain AND o."user" IS NOT DISTINCT FROM n."user"
+            THEN 'same' ELSE 'changed' END AS status
+FROM (SELECT * FROM old WHERE id IS NOT NULL) o
+FULL OUTER JOIN (SELECT * FROM new WHERE id IS NOT NULL) n ON o.datehour = n.datehour AND o.id = n.id
+"""
+)
+
+CLEAN_TABLE_MERGE_SQL = (
+    "WITH"
+    + DELIVERED_SQL
+    + """,
+stored_clean AS ("""
+    + CLEAN_EVENTS_TABLE_SQL
+    + """),
+delivered_clean AS ("""
+    + over_source(CLEAN_EVENTS_TABLE_SQL, "delivered")
+    + """)
+SELECT * FROM delivered_clean
+UNION ALL
+SELECT s.* FROM stored_clean s
+WHERE NOT EXISTS (SELECT 1 FROM delivered_clean d WHERE d.datehour = s.datehour AND d.event_id = s.event_id)
+"""
+)
+
+_LATEST_WITH_KEY_SQL = """
+SELECT user_id, event_time AS last_event_time, domain, user_consent, datehour, event_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC, datehour DESC, event_id DESC) AS r
+  FROM known
+) WHERE r = 1"""
+
+VISITOR_CONSENT_UPSERT_SQL = (
+    "WITH"
+    + DELIVERED_SQL
+    + """,
+snapshot AS ("""
+    + AUDIENCE_TIMED_SQL
+    + _LATEST_WITH_KEY_SQL
+    + """),
+candidates AS ("""
+    + over_source(AUDIENCE_TIMED_SQL, "delivered")
+    + _LATEST_WITH_KEY_SQL
+    + """),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY user_id ORDER BY last_event_time DESC, datehour DESC, event_id DESC, priority
+  ) AS r
+  FROM (SELECT *, 0 AS priority FROM candidates UNION ALL SELECT *, 1 AS priority FROM snapshot)
+)
+SELECT user_id, last_event_time, domain, user_consent FROM ranked WHERE r = 1
+"""
+)

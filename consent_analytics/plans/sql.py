@@ -110,3 +110,33 @@ EVENT_TIME_SQL = """CASE
     WHEN regexp_full_match({d}, '[0-9]{{1,15}}')
       THEN make_timestamp(CAST({d} AS BIGINT) * 1000)
   END"""
+
+# The four token lists per distinct token, from ``token_norm``; null unless the path holds an array.
+TOKEN_LISTS_SQL = """
+token_lists AS (
+  SELECT t AS token,
+    CASE WHEN json_type(n::JSON, '$') = 'OBJECT' AND json_type(n::JSON, '$.purposes.enabled') = 'ARRAY'
+         THEN json_extract_string(n::JSON, '$.purposes.enabled[*]') END AS purposes_enabled,
+    CASE WHEN json_type(n::JSON, '$') = 'OBJECT' AND json_type(n::JSON, '$.purposes.disabled') = 'ARRAY'
+         THEN json_extract_string(n::JSON, '$.purposes.disabled[*]') END AS purposes_disabled,
+    CASE WHEN json_type(n::JSON, '$') = 'OBJECT' AND json_type(n::JSON, '$.vendors.enabled') = 'ARRAY'
+         THEN json_extract_string(n::JSON, '$.vendors.enabled[*]') END AS vendors_enabled,
+    CASE WHEN json_type(n::JSON, '$') = 'OBJECT' AND json_type(n::JSON, '$.vendors.disabled') = 'ARRAY'
+         THEN json_extract_string(n::JSON, '$.vendors.disabled[*]') END AS vendors_disabled
+  FROM token_norm
+)"""
+
+# Clean events with their token lists, as ``listed``.
+CLEAN_LISTED_SQL = (
+    CLEAN_FLAGGED_SQL
+    + ","
+    + TOKEN_LISTS_SQL
+    + """,
+listed AS (SELECT f.*, l.purposes_enabled, l.vendors_enabled, l.vendors_disabled
+           FROM flagged f LEFT JOIN token_lists l ON l.token = f.token)"""
+)
+
+
+def over_source(sql: str, source: str) -> str:
+    """A reference query that reads ``source`` in place of ``web_events``."""
+    return sql.replace("FROM web_events", f"FROM {source}")
