@@ -100,3 +100,43 @@ def test_forecast_covers_next_day(spark):
     hours = sorted(r["datehour"] for r in fc.collect())
     assert len(hours) == 24 and hours[0] == "2021-01-25-00"
     assert fc.where(F.col("forecast") < 0).count() == 0
+
+
+def test_consent_changes_bucketing_matches_plain_order(spark):
+    from datetime import datetime, timedelta
+
+    from consent_analytics.operators import visitors
+
+    base = datetime(2021, 1, 23, 10, 0, 0)
+    flags = [1, 0, 0, 1, 1, 0, 1, 1, 0, 0, 1]
+    rows = [
+        (f"e{i:02d}", "pageview", "a", "2021-01-23-10", "u1", "FR", f, base + timedelta(seconds=17 * i))
+        for i, f in enumerate(flags)
+    ]
+    rows += [("z", "pageview", "a", "2021-01-23-10", "u2", "FR", 0, base)]
+    timed = spark.createDataFrame(
+        rows, "event_id string, event_type string, domain string, datehour string, user_id string, "
+        "user_country string, user_consent int, event_time timestamp_ntz"
+    )
+    expected_changes = sum(1 for a, b in zip(flags, flags[1:]) if a != b)
+    for unit in ("second", "minute", "hour"):
+        got = {r["user_id"]: (r["events"], r["changes"]) for r in visitors.consent_changes(timed, unit).collect()}
+        assert got == {"u1": (len(flags), expected_changes), "u2": (1, 0)}, unit
+
+
+def test_consent_request_labels_across_buckets(spark):
+    from datetime import datetime
+
+    rows = [
+        ("a1", "consent.asked", "s", "h", "u1", "FR", 0, datetime(2021, 1, 23, 10, 0, 50)),
+        ("g1", "consent.given", "s", "h", "u1", "FR", 1, datetime(2021, 1, 23, 10, 2, 5)),
+        ("a2", "consent.asked", "s", "h", "u1", "FR", 0, datetime(2021, 1, 23, 12, 0, 0)),
+        ("a3", "consent.asked", "s", "h", "u2", "FR", 0, datetime(2021, 1, 23, 10, 0, 0)),
+        ("g3", "consent.given", "s", "h", "u2", "FR", 1, datetime(2021, 1, 23, 11, 30, 0)),
+    ]
+    timed = spark.createDataFrame(
+        rows, "event_id string, event_type string, domain string, datehour string, user_id string, "
+        "user_country string, user_consent int, event_time timestamp_ntz"
+    )
+    labels = {r["event_id"]: r["label"] for r in learning.consent_requests(timed).collect()}
+    assert labels == {"a1": 1.0, "a2": 0.0, "a3": 0.0}
