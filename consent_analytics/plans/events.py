@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consent_analytics.functions.consent import consent_flag as consent_flag_of
 from consent_analytics.functions.consent import decode_token
-from consent_analytics.model import CLEAN_COLUMNS, PAGEVIEW, REQUIRED_COLUMNS
+from consent_analytics.model import CLEAN_COLUMNS, CLEAN_SCHEMA, PAGEVIEW, REQUIRED_COLUMNS
 from consent_analytics.operators import cleaning
 from consent_analytics.plans.sql import CLEAN_FLAGGED_SQL, DEDUPLICATED_SQL, TOKEN_FLAGS_SQL, TOKEN_LISTS_SQL
-from consent_analytics.runtime import read_raw_events, work_dir
-from consent_analytics.sources.tables import write_table
+from consent_analytics.runtime import checkpoint_root, read_raw_events, work_dir
+from consent_analytics.sources.tables import register_table, write_table
+
+# Catalog database of the tables these jobs register.
+DATABASE = "consent_analytics"
 
 
 def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +86,22 @@ def write_clean_table(clean: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*CLEAN_COLUMNS)
 
 
+def _table_name(kind: str) -> str:
+    return f"{DATABASE}.{kind}_{uuid.uuid4().hex[:12]}"
+
+
+def _database_location(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark).rstrip('/')}/consent-analytics/warehouse/{DATABASE}.db"
+
+
 def clean_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean events table for reuse by other reports, and read it back."""
-    return write_clean_table(clean_events(spark, data_dir), work_dir(spark, "clean_events"))
+    """Write the clean events as an hour-partitioned catalog table, and read it through the catalog."""
+    path = work_dir(spark, "clean_events")
+    write_clean_table(clean_events(spark, data_dir), path)
+    name = register_table(
+        spark, _table_name("clean_events"), path, CLEAN_SCHEMA, "datehour", _database_location(spark)
+    )
+    return spark.table(name).select(*CLEAN_COLUMNS)
 
 
 def event_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +109,8 @@ def event_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     failing = cleaning.quarantine(cleaning.deduplicate(read_raw_events(spark, data_dir)))
     path = work_dir(spark, "quarantine")
     write_table(failing, path, partition_by=None)
-    return spark.read.schema(failing.schema).parquet(path)
+    name = register_table(spark, _table_name("quarantine"), path, failing.schema, None, _database_location(spark))
+    return spark.table(name)
 
 
 EVENT_VALIDATION_QUARANTINE_SQL = (

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from consent_analytics.model import CLEAN_COLUMNS, RAW_COLUMNS
 from consent_analytics.operators import cleaning, metrics, visitors
 from consent_analytics.plans.audience import TIMED_SQL as AUDIENCE_TIMED_SQL
-from consent_analytics.plans.events import CLEAN_EVENTS_TABLE_SQL, DEDUPLICATE_EVENTS_SQL, write_clean_table
+from consent_analytics.plans.events import (
+    CLEAN_EVENTS_TABLE_SQL,
+    DATABASE,
+    DEDUPLICATE_EVENTS_SQL,
+    write_clean_table,
+)
 from consent_analytics.plans.reports import HOURLY_CONSENT_REPORT_SQL
 from consent_analytics.plans.sql import over_source
 from consent_analytics.runtime import (
@@ -36,7 +41,6 @@ from consent_analytics.sources.tables import (
     write_table,
 )
 
-DATABASE = "consent_analytics"
 
 
 def json_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:

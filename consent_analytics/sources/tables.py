@@ -50,6 +50,31 @@ def create_raw_table(
     )
 
 
+def register_table(
+    spark: SparkSession,
+    table: str,
+    location: str,
+    schema: T.StructType,
+    partition_by: str | None = None,
+    database_location: str | None = None,
+) -> str:
+    """Register Parquet data at ``location`` as a catalog table if missing; return its name.
+
+    Partitions already on storage are made visible to the catalog.
+    """
+    database = _check_name(table).split(".")[0]
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    parts = f" PARTITIONED BY ({partition_by})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet{parts} LOCATION '{location}'"
+    )
+    if partition_by:
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+    return table
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_check_name(table)}").collect()
     for row in rows:
@@ -95,12 +120,15 @@ def write_report(report: DataFrame, path: str, partition_overwrite: str = "stati
     """Write the report as Parquet, one ``datehour=<value>`` folder per hour.
 
     ``static`` (the default) replaces the whole folder; ``dynamic`` replaces
-    only the hours present in ``report`` and keeps the others.
+    only the hours present in ``report`` and keeps the others. A report hour
+    holds at most one row per site and country, so each hour is written by
+    one task, in hour order: one file per hour and one open writer per task.
     """
     if partition_overwrite not in ("static", "dynamic"):
         raise ValueError("partition_overwrite must be 'static' or 'dynamic'")
     (
-        report.hint("rebalance", "datehour")
+        report.repartition("datehour")
+        .sortWithinPartitions("datehour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", partition_overwrite)
         .partitionBy("datehour")

@@ -191,3 +191,60 @@ def test_delivery_diff_statuses(spark):
     assert ("e01", "same") in diff and ("e02", "changed") in diff and ("n1", "added") in diff
     assert ("e03", "removed") in diff
     assert not any(i == "e09" for i, _ in diff)
+
+
+def test_clean_merge_rerun_changes_nothing(spark):
+    path = work_dir(spark, "test_clean_merge")
+    from consent_analytics.plans.events import write_clean_table
+
+    stored = cleaning.clean_events(raw_frame(spark, EDGE_ROWS))
+    write_clean_table(stored, path)
+    changed = list(EDGE_ROWS[2])
+    changed[2] = "consent.asked"
+    delivered = cleaning.clean_events(raw_frame(spark, [tuple(changed), ("n1",) + EDGE_ROWS[0][1:]]))
+    first = sorted(map(tuple, ingest.merge_clean_table(spark, path, delivered).collect()))
+    second = sorted(map(tuple, ingest.merge_clean_table(spark, path, delivered).collect()))
+    assert first == second
+    by_key = {(r[3], r[0]): r for r in first}
+    assert by_key[("2021-01-23-10", "e02")][1] == "consent.asked"
+    assert ("2021-01-23-10", "n1") in by_key
+    assert len(first) == stored.count() + 1
+
+
+def test_visitor_snapshot_merge_keeps_newer(spark):
+    from datetime import datetime
+
+    path = work_dir(spark, "test_snapshot")
+    stored = spark.createDataFrame(
+        [
+            ("u1", datetime(2021, 1, 23, 10), "a", 1, "2021-01-23-10", "e1"),
+            ("u2", datetime(2021, 1, 23, 10), "a", 0, "2021-01-23-10", "e2"),
+        ],
+        ingest.SNAPSHOT_SCHEMA,
+    )
+    stored.write.mode("overwrite").parquet(path)
+    candidates = spark.createDataFrame(
+        [
+            ("u1", datetime(2021, 1, 23, 9), "b", 0, "2021-01-23-11", "e9"),
+            ("u2", datetime(2021, 1, 23, 10), "a", 1, "2021-01-23-10", "e2"),
+            ("u3", datetime(2021, 1, 23, 8), "c", 1, "2021-01-23-08", "e3"),
+        ],
+        ingest.SNAPSHOT_SCHEMA,
+    )
+    for _ in range(2):
+        merged = {r["user_id"]: (r["domain"], r["user_consent"]) for r in ingest.merge_visitor_snapshot(spark, path, candidates).collect()}
+        # An older late event never wins; the same event delivered again replaces; new visitors are added.
+        assert merged == {"u1": ("a", 1), "u2": ("a", 1), "u3": ("c", 1)}
+
+
+def test_reconciliation_fails_on_unbalanced_report(spark):
+    import pytest
+
+    from consent_analytics.plans.reports import UnbalancedReport, assert_balanced, reconcile
+
+    clean = cleaning.clean_events(raw_frame(spark, EDGE_ROWS))
+    report = metrics.hourly_report(clean)
+    assert_balanced(reconcile(clean, report))
+    short = report.withColumn("pageviews", F.col("pageviews") - F.lit(1))
+    with pytest.raises(UnbalancedReport):
+        assert_balanced(reconcile(clean, short))
