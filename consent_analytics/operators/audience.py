@@ -145,3 +145,29 @@ def consent_rate_outliers(clean: DataFrame, min_hours: int = 24, sigmas: float =
         & (F.abs(F.col("consent_rate") - F.col("mean_rate")) > sigmas * F.col("sd_rate"))
     )
     return flagged.select("domain", "datehour", "consent_rate", "mean_rate", "sd_rate")
+
+
+def consent_funnel(clean: DataFrame) -> DataFrame:
+    """Per day and site: visitors who viewed, were asked, and gave consent, and the asked-to-given share.
+
+    Counted in identified visitors, not events: each visitor is first
+    reduced to one row per day and site with three flags.
+    """
+    per_visitor = (
+        clean.where(F.col("user_id").isNotNull())
+        .groupBy(F.substring("datehour", 1, 10).alias("day"), "domain", "user_id")
+        .agg(
+            F.max(F.col("event_type") == PAGEVIEW).alias("_viewed"),
+            F.max(F.col("event_type") == "consent.asked").alias("_asked"),
+            F.max(F.col("event_type") == "consent.given").alias("_gave"),
+        )
+    )
+    counts = per_visitor.groupBy("day", "domain").agg(
+        F.count_if("_viewed").alias("viewing_visitors"),
+        F.count_if("_asked").alias("asked_visitors"),
+        F.count_if("_gave").alias("consenting_visitors"),
+        F.count_if(F.col("_asked") & F.col("_gave")).alias("asked_and_consenting_visitors"),
+    )
+    return counts.select(
+        "*", _ratio("asked_and_consenting_visitors", "asked_visitors").alias("visitor_conversion")
+    )

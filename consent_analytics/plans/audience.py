@@ -323,3 +323,43 @@ FROM known a JOIN known b ON a.datehour = b.datehour AND a.event_id = b.event_id
 GROUP BY ALL
 """
 )
+
+
+def consent_funnel_by_domain_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and site, identified visitors who viewed, were asked, and gave consent."""
+    return audience.consent_funnel(_clean(spark, data_dir))
+
+
+def visitor_token_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identified visitors seen with more than one consent token, with their event counts."""
+    return visitors.token_switches(_with_token(spark, data_dir))
+
+
+CONSENT_FUNNEL_BY_DOMAIN_DAY_SQL = (
+    CLEAN_SQL
+    + """,
+per_visitor AS (
+  SELECT left(datehour, 10) AS day, domain, user_id,
+         bool_or(event_type = 'pageview') AS viewed, bool_or(event_type = 'consent.asked') AS asked,
+         bool_or(event_type = 'consent.given') AS gave
+  FROM clean WHERE user_id IS NOT NULL GROUP BY ALL
+)
+SELECT day, domain,
+       CAST(count(*) FILTER (WHERE viewed) AS BIGINT) AS viewing_visitors,
+       CAST(count(*) FILTER (WHERE asked) AS BIGINT) AS asked_visitors,
+       CAST(count(*) FILTER (WHERE gave) AS BIGINT) AS consenting_visitors,
+       CAST(count(*) FILTER (WHERE asked AND gave) AS BIGINT) AS asked_and_consenting_visitors,
+       CAST(count(*) FILTER (WHERE asked AND gave) AS DOUBLE) / nullif(count(*) FILTER (WHERE asked), 0)
+         AS visitor_conversion
+FROM per_visitor GROUP BY ALL
+"""
+)
+
+VISITOR_TOKEN_SWITCHES_SQL = (
+    CLEAN_FLAGGED_SQL
+    + """
+SELECT user_id, CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT token) AS BIGINT) AS tokens,
+       CAST(count(*) FILTER (WHERE token IS NULL) AS BIGINT) AS events_without_token
+FROM flagged WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(DISTINCT token) > 1
+"""
+)
