@@ -248,3 +248,13 @@ def test_reconciliation_fails_on_unbalanced_report(spark):
     short = report.withColumn("pageviews", F.col("pageviews") - F.lit(1))
     with pytest.raises(UnbalancedReport):
         assert_balanced(reconcile(clean, short))
+
+
+def test_json_text_raw_table_round_trip(spark):
+    table = f"{ingest.DATABASE}.raw_events_json_{uuid.uuid4().hex[:8]}"
+    create_raw_table(spark, table, work_dir(spark, "test_raw_json"), file_format="json")
+    raw = raw_frame(spark, EDGE_ROWS)
+    load_partitions(spark, raw, table)
+    back = read_raw_table(spark, table)
+    assert back.columns == RAW_COLUMNS
+    assert sorted(map(str, back.collect())) == sorted(map(str, raw.collect()))
