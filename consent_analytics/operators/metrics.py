@@ -93,6 +93,7 @@ def consent_report(
     time_column: str = "datehour",
     time_name: str = "datehour",
     pageview: str = PAGEVIEW,
+    keep_counts: bool = False,
 ) -> DataFrame:
     """The seven consent metrics per (time, domain, country) in one pass.
 
@@ -111,19 +112,23 @@ def consent_report(
             for m, v in vocabulary.items()
         ],
         F.count_if(_is_type(pageview)).alias("_views"),
+        F.count_if(_consented()).alias("_consented"),
     )
     totals = per_visitor.groupBy(*key).agg(
         *[F.sum(m).alias(m) for m in metrics],
         *[F.sum(f"{m}{CONSENT_SUFFIX}").alias(f"{m}{CONSENT_SUFFIX}") for m in metrics],
         F.sum("_views").alias("_views"),
         F.count_if(F.col("_views") > 0).alias("_viewers"),
+        F.sum("_consented").alias("_consented"),
     )
     average = F.coalesce(half_up_ratio(F.col("_views"), F.col("_viewers")), F.lit(0.0))
+    extra = ["_views", "_consented"] if keep_counts else []
     return totals.select(
         *key,
         *metrics,
         *[f"{m}{CONSENT_SUFFIX}" for m in metrics],
         average.alias("avg_pageviews_per_user"),
+        *extra,
     )
 
 
@@ -132,6 +137,41 @@ def hourly_report(clean: DataFrame, vocabulary: Mapping[str, str] = VOCABULARY)
     return consent_report(clean, vocabulary).select(*_report_columns(vocabulary))
 
 
+def hourly_report_split(clean: DataFrame, vocabulary: Mapping[str, str] = VOCABULARY) -> DataFrame:
+    """The hourly report with null countries split the way a full outer join splits them.
+
+    Groups with a country are the default report's rows. A group with a null
+    country gives up to three rows, zero in every metric not named: the
+    counts (always), the consented counts (when the group has a consented
+    event of any type) and the average (when it has a pageview). Built from
+    the one-pass report, so no join is needed; ``hourly_report_by_join``
+    gives the same rows through ``combine_metrics``.
+    """
+    metrics = list(vocabulary)
+    consented = [f"{m}{CONSENT_SUFFIX}" for m in metrics]
+    report = consent_report(clean, vocabulary, keep_counts=True)
+    zero = F.lit(0).cast("long")
+
+    def part(counts: bool, consent: bool, average: bool, present) -> Column:
+        return F.struct(
+            present.alias("present"),
+            *[(F.col(m) if counts else zero).alias(m) for m in metrics],
+            *[(F.col(m) if consent else zero).alias(m) for m in consented],
+            (F.col("avg_pageviews_per_user") if average else F.lit(0.0)).alias("avg_pageviews_per_user"),
+        )
+
+    parts = F.when(
+        F.col("country").isNull(),
+        F.array(
+            part(True, False, False, F.lit(True)),
+            part(False, True, False, F.col("_consented") > 0),
+            part(False, False, True, F.col("_views") > 0),
+        ),
+    ).otherwise(F.array(part(True, True, True, F.lit(True))))
+    rows = report.select(*REPORT_KEY, F.explode(parts).alias("p")).where(F.col("p.present"))
+    return rows.select(*REPORT_KEY, *[F.col("p").getField(c).alias(c) for c in _report_columns(vocabulary)[3:]])
+
+
 def _report_columns(vocabulary: Mapping[str, str]) -> list[str]:
     if list(vocabulary) == list(VOCABULARY):
         return REPORT_COLUMNS

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +110,10 @@ def test_consented_counts_absent_without_consent(spark):
     assert (H10, "b.example", "FR") in keys
     assert ("2021-01-23-11", "a.example", "FR") in keys
     assert all(r["pageviews_with_consent"] >= 0 for r in consented.collect())
+
+
+def test_split_without_join_matches_join_form(spark):
+    clean = cleaning.clean_events(raw_frame(spark, EDGE_ROWS))
+    joined = Counter(tuple(r) for r in metrics.hourly_report_by_join(clean, null_keys="split").collect())
+    exploded = Counter(tuple(r) for r in metrics.hourly_report_split(clean).collect())
+    assert joined == exploded
