@@ -62,7 +62,9 @@ def purpose_pairs(clean_with_token: DataFrame) -> DataFrame:
 
 
 def vendor_visitor_sets(clean_with_token: DataFrame) -> DataFrame:
-    """(vendor, user_id) rows for identified visitors of clean events enabling the vendor."""
-    return clean_with_token.where(F.col("user_id").isNotNull()).select(
-        F.explode(_distinct_items("token", "vendors_enabled")).alias("vendor"), "user_id"
-    )
+    """(vendor, user_id) rows of clean events enabling the vendor; user_id may be null.
+
+    Every enabled vendor appears, including vendors seen only on events
+    without a visitor id, which then reach no identified visitor.
+    """
+    return clean_with_token.select(F.explode(_distinct_items("token", "vendors_enabled")).alias("vendor"), "user_id")
