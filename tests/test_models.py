@@ -140,3 +140,61 @@ def test_consent_request_labels_across_buckets(spark):
     )
     labels = {r["event_id"]: r["label"] for r in learning.consent_requests(timed).collect()}
     assert labels == {"a1": 1.0, "a2": 0.0, "a3": 0.0}
+
+
+def test_components_on_tables_match_union_find(spark, sf001):
+    from consent_analytics.operators import cleaning
+    from consent_analytics.runtime import read_raw_events
+
+    clean = cleaning.clean_events(read_raw_events(spark, sf001))
+    got = {r["domain"]: (r["component"], r["size"]) for r in graph.site_components(clean).collect()}
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent.setdefault(parent[x], parent[x])
+            x = parent[x]
+        return x
+
+    first_site = {}
+    for r in clean.select("user_id", "domain").distinct().collect():
+        find(r["domain"])
+        if r["user_id"] is None:
+            continue
+        if r["user_id"] in first_site:
+            a, b = find(first_site[r["user_id"]]), find(r["domain"])
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        else:
+            first_site[r["user_id"]] = r["domain"]
+    groups = {}
+    for d in parent:
+        groups.setdefault(find(d), []).append(d)
+    assert got == {d: (min(g), len(g)) for g in groups.values() for d in g}
+
+
+def test_consent_model_on_tables_matches_newton(spark, sf001):
+    from consent_analytics.operators import cleaning
+    from consent_analytics.runtime import read_raw_events
+
+    clean = cleaning.clean_events(read_raw_events(spark, sf001))
+    got = {r["feature"]: r["weight"] for r in learning.consent_model(clean).collect()}
+    cells = (
+        clean.where(F.col("event_type") == "pageview")
+        .groupBy(F.col("user_country"), F.substring("datehour", 12, 2).alias("h"), "user_consent")
+        .count()
+        .collect()
+    )
+    countries = sorted({"null" if c["user_country"] is None else c["user_country"] for c in cells})
+    hours = sorted({c["h"] for c in cells})
+    names = ["intercept"] + [f"country={c}" for c in countries] + [f"hour={h}" for h in hours]
+    X = np.array(
+        [[1.0] + [float(("null" if c["user_country"] is None else c["user_country"]) == k) for k in countries]
+         + [float(c["h"] == h) for h in hours] for c in cells]
+    )
+    y = np.array([float(c["user_consent"]) for c in cells])
+    w = np.array([float(c["count"]) for c in cells])
+    beta = _newton(X, y, w, 0.0005)
+    assert set(got) == set(names)
+    for name, b in zip(names, beta):
+        assert abs(got[name] - b) <= max(1e-4, 1e-3 * abs(b)), (name, got[name], b)
