@@ -146,3 +146,21 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     lines = spark.read.option("recursiveFileLookup", "true").text(root.rstrip("/"))
     path = relative_file_path(F.col("_metadata.file_path"), root)
     return lines.select(path.alias("file_path"), F.col("value").alias("line"))
+
+
+def read_event_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Raw events from ``<root>/datehour=<hour>/*.json``, one event per line (or per array element).
+
+    Spark's JSON reader with the fixed schema: ``datehour`` comes from the
+    folder through partition discovery, malformed lines become rows null
+    except ``datehour`` (permissive mode) and only ``*.json`` files are
+    read. Every folder under ``root`` must be of the form ``datehour=<hour>``;
+    for landing areas with other folders use ``read_landing_folder``.
+    """
+    return (
+        spark.read.schema(RAW_SCHEMA)
+        .option("mode", "PERMISSIVE")
+        .option("pathGlobFilter", "*.json")
+        .json(root.rstrip("/"))
+        .select(*RAW_COLUMNS)
+    )

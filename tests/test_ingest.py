@@ -258,3 +258,51 @@ def test_json_text_raw_table_round_trip(spark):
     back = read_raw_table(spark, table)
     assert back.columns == RAW_COLUMNS
     assert sorted(map(str, back.collect())) == sorted(map(str, raw.collect()))
+
+
+def test_folder_scan_and_end_to_end_job(spark):
+    import tempfile
+
+    from consent_analytics.plans import job
+
+    root = tempfile.mkdtemp(prefix="hours-")
+    # Lines made up for the test, including a malformed one and an array.
+    files = {
+        "datehour=2021-01-23-10/a.json": [
+            '{"id":"1","datetime":"d","type":"pageview","domain":"a.example","user":{"id":"u1","country":"FR","token":null}}',
+            "not json",
+            "",
+            '[{"id":"2","datetime":"d","type":"pageview","domain":"a.example","user":{"id":"u2","country":"FR"}},{"id":"3"}]',
+        ],
+        "datehour=2021-01-23-10/notes.txt": ['{"id":"9"}'],
+        "datehour=2021-01-23-11/b.json": ['{"id":"1","datetime":"d","type":"pageview","domain":"a.example","user":{"id":"u1"}}'],
+    }
+    for name, lines in files.items():
+        os.makedirs(os.path.join(root, os.path.dirname(name)), exist_ok=True)
+        with open(os.path.join(root, name), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    scanned = json_lines.read_event_folders(spark, root)
+    assert scanned.columns == RAW_COLUMNS
+    got = sorted((r["datehour"], r["id"] or "") for r in scanned.collect())
+    assert got == [("2021-01-23-10", ""), ("2021-01-23-10", "1"), ("2021-01-23-10", "2"), ("2021-01-23-10", "3"), ("2021-01-23-11", "1")]
+    landing = job.raw_events_from(spark, root, "landing")
+    assert sorted(map(str, landing.collect())) == sorted(map(str, scanned.collect()))
+    out = work_dir(spark, "test_job")
+    job.run(spark, root, out)
+    report = {(r["datehour"], r["country"]): r["pageviews"] for r in read_report(spark, out).collect()}
+    assert report == {("2021-01-23-10", "FR"): 2, ("2021-01-23-11", None): 1}
+
+
+def test_archive_folder_source(spark):
+    import tempfile
+
+    from consent_analytics.plans import job
+
+    root = tempfile.mkdtemp(prefix="zips-")
+    with open(os.path.join(root, "b0.zip"), "wb") as f:
+        f.write(_zip({"datehour=2021-01-23-10/e.json": '{"id":"1"}\n{"id":"2"}\n', "README.txt": "x"}))
+    with open(os.path.join(root, "b1.zip"), "wb") as f:
+        f.write(b"PK\x03\x04 cut short")
+    rows = job.raw_events_from(spark, root, "archives").collect()
+    assert sorted(r["id"] for r in rows) == ["1", "2"]
+    assert {r["datehour"] for r in rows} == {"2021-01-23-10"}
