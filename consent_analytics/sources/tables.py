@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from consent_analytics.model import RAW_COLUMNS, RAW_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA
+from consent_analytics.model import RAW_COLUMNS, RAW_SCHEMA, REPORT_SCHEMA
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -147,15 +147,3 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = "datehour")
     if partition_by:
         writer = df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
     writer.parquet(path)
-
-
-__all__ = [
-    "create_raw_table",
-    "load_partitions",
-    "read_raw_table",
-    "read_report",
-    "table_location",
-    "write_report",
-    "write_table",
-    "REPORT_COLUMNS",
-]
