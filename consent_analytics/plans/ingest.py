@@ -33,6 +33,7 @@ from consent_analytics.sources import archives, json_lines
 from consent_analytics.sources.lines_sql import DELIVERED_SQL
 from consent_analytics.sources.paths import hour_of, is_hour_file, partition_of
 from consent_analytics.sources.tables import (
+    filter_hours,
     create_raw_table,
     load_partitions,
     read_raw_table,
@@ -172,7 +173,7 @@ def delivery_diff(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     reuses that partitioning and adds no shuffle of its own.
     """
     hours = delivered.select("datehour").distinct()
-    old = cleaning.deduplicate(stored.join(hours, "datehour", "left_semi")).where(F.col("id").isNotNull())
+    old = cleaning.deduplicate(filter_hours(stored, hours)).where(F.col("id").isNotNull())
     new = cleaning.deduplicate(delivered).where(F.col("id").isNotNull())
     left = old.select("datehour", "id", F.struct(*[c for c in RAW_COLUMNS if c not in ("datehour", "id")]).alias("o"))
     right = new.select("datehour", "id", F.struct(*[c for c in RAW_COLUMNS if c not in ("datehour", "id")]).alias("n"))
@@ -201,7 +202,7 @@ def merge_clean_table(spark: SparkSession, path: str, delivered_clean: DataFrame
     schema = ", ".join(f"{c} {'int' if c == 'user_consent' else 'string'}" for c in CLEAN_COLUMNS)
     table = spark.read.schema(schema).parquet(path)
     hours = delivered_clean.select("datehour").distinct()
-    kept = table.join(hours, "datehour", "left_semi").join(
+    kept = filter_hours(table, hours).join(
         delivered_clean.select("datehour", "event_id"), ["datehour", "event_id"], "left_anti"
     )
     merged = kept.select(*CLEAN_COLUMNS).unionByName(delivered_clean.select(*CLEAN_COLUMNS))

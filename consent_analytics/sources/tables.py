@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from consent_analytics.model import RAW_COLUMNS, RAW_SCHEMA, REPORT_SCHEMA
@@ -147,3 +148,16 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = "datehour")
     if partition_by:
         writer = df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
     writer.parquet(path)
+
+
+# Delivered or touched hours are few; up to this many are listed so a table
+# read is pruned to their partitions, beyond it a semi-join is used.
+MAX_LISTED_HOURS = 10_000
+
+
+def filter_hours(table: DataFrame, hours: DataFrame) -> DataFrame:
+    """Rows of ``table`` in the hours of ``hours``, reading only those partitions when few."""
+    listed = [r[0] for r in hours.select("datehour").distinct().limit(MAX_LISTED_HOURS + 1).collect()]
+    if len(listed) <= MAX_LISTED_HOURS:
+        return table.where(F.col("datehour").isin(listed))
+    return table.join(hours, "datehour", "left_semi")
