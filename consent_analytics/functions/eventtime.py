@@ -25,10 +25,11 @@ def event_time(datetime: Column | str) -> Column:
     """Parse an event ``datetime`` into UTC wall time (``timestamp_ntz``) or null."""
     d = _c(datetime)
     millis = d.try_cast("bigint")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return (
         F.when(d.rlike(_PLAIN), d.try_cast("timestamp_ntz"))
         .when(d.rlike(_ISO_MILLIS), F.substring(d, 1, 23).try_cast("timestamp_ntz"))
-        .when(d.rlike(_EPOCH_MILLIS), F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
+        .when(d.rlike(_EPOCH_MILLIS), F.timestamp_add("MILLISECOND", millis, epoch))
     )
 
 

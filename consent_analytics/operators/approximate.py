@@ -57,4 +57,5 @@ def sampled_consent_share(clean: DataFrame, fraction: float = 0.01, seed: int =
 
 def vendor_reach_estimate(vendor_visitors: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct identified visitors per vendor."""
-    return vendor_visitors.groupBy("vendor").agg(F.approx_count_distinct("user_id", rsd).alias("visitors_estimate"))
+    estimate = F.approx_count_distinct("user_id", rsd).alias("visitors_estimate")
+    return vendor_visitors.groupBy("vendor").agg(estimate)
