@@ -34,6 +34,7 @@ from consent_analytics.sources.lines_sql import DELIVERED_SQL
 from consent_analytics.sources.paths import hour_of, is_hour_file, partition_of
 from consent_analytics.sources.tables import (
     filter_hours,
+    remove_staging,
     create_raw_table,
     load_partitions,
     read_raw_table,
@@ -216,6 +217,7 @@ def merge_clean_table(spark: SparkSession, path: str, delivered_clean: DataFrame
         .partitionBy("datehour")
         .parquet(path)
     )
+    remove_staging(spark, staging)
     return spark.read.schema(schema).parquet(path).select(*CLEAN_COLUMNS)
 
 
@@ -264,6 +266,7 @@ def merge_visitor_snapshot(spark: SparkSession, path: str, candidates: DataFrame
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:8]}"
     merged.write.mode("overwrite").parquet(staging)
     spark.read.schema(SNAPSHOT_SCHEMA).parquet(staging).write.mode("overwrite").parquet(path)
+    remove_staging(spark, staging)
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
 
 

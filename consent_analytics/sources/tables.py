@@ -161,3 +161,14 @@ def filter_hours(table: DataFrame, hours: DataFrame) -> DataFrame:
     if len(listed) <= MAX_LISTED_HOURS:
         return table.where(F.col("datehour").isin(listed))
     return table.join(hours, "datehour", "left_semi")
+
+
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling function created in this run.
+
+    Only for folders a function made itself (a fresh unique name) and no
+    longer needs once its final write has succeeded.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
