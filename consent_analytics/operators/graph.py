@@ -1,11 +1,10 @@
-"""Connected components of the site graph linked by shared visitors.
-
-Label propagation on the bipartite visitor-site graph: every site starts
-with its own name as label, visitors take the least label of their sites,
-sites the least label of their visitors, until no label changes. Each round
-is two partially aggregated ``groupBy``s over the distinct (visitor, site)
-edges; the label table is checkpointed every round to cut the lineage, in
-the session's checkpoint folder so a lost executor does not lose it.
+"""Connected components, and the clusters of sites linked by shared visitors.
+
+Components use alternating star contraction: every node repeatedly passes its
+least neighbour on to its other neighbours, which turns each component into a
+star around its least node in a number of rounds that grows with the logarithm
+of its size, long chains included. The edges of each round are written to the
+shared checkpoint folder, so a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -13,34 +12,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 1000
+from consent_analytics.runtime import stored
+
+
+def _pass_to_larger(edges: DataFrame) -> DataFrame:
+    """Connect every neighbour larger than a node to the least node around it."""
+    both = edges.union(edges.select("parent", "node"))
+    least = both.groupBy("node").agg(F.min("parent").alias("least"))
+    return (
+        both.join(least, "node")
+        .where(F.col("parent") > F.col("node"))
+        .select(F.col("parent").alias("node"), F.least("node", "least").alias("parent"))
+        .distinct()
+    )
+
+
+def _pass_to_smaller(edges: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the least of them."""
+    least = edges.groupBy("node").agg(F.min("parent").alias("least"))
+    moved = (
+        edges.join(least, "node")
+        .where(F.col("parent") > F.col("least"))
+        .select(F.col("parent").alias("node"), F.col("least").alias("parent"))
+    )
+    return moved.union(least).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its least node) for every node with an edge.
+
+    The first two columns of ``edges`` are the ends of undirected edges; null
+    ends, self-loops and repeats are ignored. Nodes without an edge to another
+    node are their own component and are not listed.
+    """
+    one, two = (F.col(f"`{name}`") for name in edges.columns[:2])
+    current = stored(
+        edges.where(one != two)
+        .select(F.greatest(one, two).alias("node"), F.least(one, two).alias("parent"))
+        .distinct(),
+        "components",
+    )
+    seen = None
+    while True:
+        mark = current.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("node", "parent").cast("decimal(38,0)"))
+        ).first()
+        if mark == seen or not mark[0]:
+            return current.select("node", F.col("parent").alias("component"))
+        seen = mark
+        current = stored(_pass_to_smaller(_pass_to_larger(current)), "components")
 
 
-def site_components(clean: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Per domain: ``component`` (least domain connected to it) and its ``size``."""
-    spark = clean.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        from consent_analytics.runtime import checkpoint_root
+def site_components(clean: DataFrame) -> DataFrame:
+    """Per domain: ``component`` (least domain connected to it) and its ``size``.
 
-        checkpoint_root(spark)
-    edges = (
-        clean.where(F.col("user_id").isNotNull()).select("user_id", "domain").distinct().checkpoint()
+    Visitor rows are read once: each visitor links its least site to its other
+    sites, and the components are found on those distinct site links.
+    """
+    visits = clean.where(F.col("user_id").isNotNull()).select("user_id", "domain").distinct()
+    least = visits.groupBy("user_id").agg(F.min("domain").alias("least"))
+    links = visits.join(least, "user_id").where(F.col("domain") != F.col("least"))
+    found = connected_components(links.select("domain", "least"))
+    labels = (
+        clean.select("domain")
+        .distinct()
+        .join(found, F.col("domain") == F.col("node"), "left")
+        .select("domain", F.coalesce("component", "domain").alias("component"))
     )
-    labels = clean.select("domain").distinct().select("domain", F.col("domain").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        visitor_label = edges.join(labels, "domain").groupBy("user_id").agg(F.min("label").alias("vlabel"))
-        offered = edges.join(visitor_label, "user_id").groupBy("domain").agg(F.min("vlabel").alias("offer"))
-        updated = (
-            labels.join(offered, "domain", "left")
-            .select("domain", F.least("label", F.coalesce("offer", "label")).alias("label"), "label")
-            .toDF("domain", "label", "_old")
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.select("domain", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("domain", F.col("label").alias("component"), "size")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("domain", "component", "size")

@@ -71,6 +71,17 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/consent-analytics/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder and read back.
+
+    Cuts the lineage: later steps read the table, so work is neither repeated
+    nor lost with an executor.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Path without a ``file:`` scheme, for Python-side file access in local mode."""
     if path.startswith("file://"):
