@@ -8,9 +8,9 @@ equal to their weighted Jaccard similarity. Texts that agree in a whole band of
 picks are candidates; the exact weighted similarity of their whole texts decides.
 
 Equal texts are one text from the start. A band bucket is never expanded into
-all pairs: each text is compared with two leaders of its bucket, and as long as
-that finds links, texts still apart from others in their bucket are compared
-with new leaders.
+all pairs: each text is compared with a few leaders of its bucket. Texts still apart
+from others in their bucket are then compared with new leaders, as long as at least
+``LEAST_YIELD`` of these comparisons find a link.
 """
 
 from __future__ import annotations
@@ -28,11 +28,13 @@ from pyspark.sql import types as T
 from consent_analytics.llm.blocks import add_columns, blocks
 from consent_analytics.llm.words import WordFinder, mixed, shingles
 from consent_analytics.operators.graph import connected_components
-from consent_analytics.runtime import stored
+from consent_analytics.runtime import stored, work_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS_PER_BAND = 12, 3
+BANDS, ROWS_PER_BAND = 10, 3
+LEADERS = 6
+LEAST_YIELD = 0.001
 FREQUENCY_BITS = 19
 DRAW_BITS = 16
 TEXT_BITS = 16
@@ -170,15 +172,19 @@ def _linked(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
 
 
 def _pairs_with_leaders(members: DataFrame, turn: int) -> DataFrame:
-    """Each text of a bucket with the bucket's two leaders of this turn, unless already together."""
-    member = F.struct(F.xxhash64("text_key", F.lit(turn)).alias("order"), "text_key", "component")
+    """Each text of a bucket with the bucket's leaders of this turn, unless already together.
+
+    The first turn has two leaders, which meet every pair of a bucket of up to
+    three texts; later turns have ``LEADERS`` new ones each.
+    """
+    orders = [F.struct(F.xxhash64("text_key", F.lit(turn), F.lit(i)), "text_key", "component") for i in range(LEADERS // 2)]
+    ends = [end(order) for order in (orders if turn else orders[:1]) for end in (F.min, F.max)]
     leaders = members.groupBy("bucket").agg(
-        F.min(member).alias("low"), F.max(member).alias("high"),
-        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.array(*ends).alias("leaders"), F.min("component").alias("least"), F.max("component").alias("most")
     )
     met = members.join(leaders.where("least < most").drop("least", "most"), "bucket")
     return (
-        met.select("text_key", "component", F.explode(F.array("low", "high")).alias("leader"))
+        met.select("text_key", "component", F.explode("leaders").alias("leader"))
         .where(F.col("component") != F.col("leader.component"))
         .select(
             F.least("text_key", "leader.text_key").alias("one"), F.greatest("text_key", "leader.text_key").alias("two")
@@ -205,8 +211,8 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         "near-duplicates",
     )
     members = texts.select("text_key", "id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = stored(members.join(shared, "bucket"), "near-duplicates")
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(members.join(sizes, "bucket"), "near-duplicates")
     whole = docs.select(
         F.col(f"`{doc_id}`").alias("id"), F.unhex(F.md5(F.col(f"`{text}`").cast("string"))).alias("text_key"),
         F.col(f"`{text}`").cast("string").alias("body"),
@@ -215,26 +221,23 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         whole.join(members.select("id", "text_key").distinct(), ["id", "text_key"]).dropDuplicates(["text_key"]),
         "near-duplicates",
     )
-    members = members.select("bucket", "text_key")
-    links = tested = components = None
-    turn = 0
+    links = work_dir(spark, "near-duplicates")
+    labelled, turn = members.withColumn("component", F.col("text_key")), 0
     while True:
-        if components is None:
-            labelled = members.withColumn("component", F.col("text_key"))
-        else:
-            labelled = members.join(components.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn(
-                "component", F.coalesce("component", "text_key")
-            )
-        pairs = _pairs_with_leaders(labelled, turn)
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["one", "two"], "left_anti"), "near-duplicates")
+        pairs = stored(_pairs_with_leaders(labelled, turn), "near-duplicates")
         found = stored(_linked(pairs, bodies, rarity), "near-duplicates")
-        links = found if links is None else links.union(found)
-        tested = pairs if tested is None else tested.union(pairs)
-        if turn and found.isEmpty():
+        n_found = found.count()
+        if turn and not n_found:
+            break
+        found.write.mode("append").parquet(links)
+        components = connected_components(spark.read.schema(found.schema).parquet(links))
+        components = components.withColumnRenamed("node", "text_key")
+        if turn and n_found < LEAST_YIELD * pairs.count():
             break
-        components = connected_components(links)
+        labelled = members.where("size > 3").join(components, "text_key", "left")
+        labelled = labelled.withColumn("component", F.coalesce("component", "text_key"))
         turn += 1
-    classes = texts.join(components.withColumnRenamed("node", "text_key"), "text_key", "left").select(
+    classes = texts.join(components, "text_key", "left").select(
         "text_key", "id", F.coalesce("component", "text_key").alias("component")
     )
     named = classes.groupBy("component").agg(F.min("id").alias("class_id"))
