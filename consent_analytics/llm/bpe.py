@@ -372,11 +372,35 @@ def share_lexicon(spark: SparkSession, merges: Merges, words: list[str]) -> str:
     return name
 
 
-def encode(docs: DataFrame, tokenizer: str, text: str = "text", name: str = "token_ids") -> DataFrame:
+class Decoder:
+    """Turns blocks of lists of token ids back into texts."""
+
+    def __init__(self, token_bytes: list[bytes]):
+        self.flat = np.frombuffer(b"".join(token_bytes), np.uint8)
+        self.lengths = np.array([*map(len, token_bytes), 0])
+        self.begins = np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        bounds = np.r_[0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)]
+        tokens = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        unknown = len(self.lengths) - 1
+        tokens = np.where((tokens >= 0) & (tokens < unknown), tokens, unknown)
+        sizes = self.lengths[tokens]
+        ends = np.r_[0, np.cumsum(sizes)]
+        raw = self.flat[np.repeat(self.begins[tokens] - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
+        places = ends[bounds].tolist()
+        texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(places, places[1:], strict=False)]
+        return pa.array(texts, pa.string())
+
+
+def encode(
+    docs: DataFrame, tokenizer: str, text: str = "text", name: str = "token_ids", decoded: str | None = None
+) -> DataFrame:
     """``docs`` with the token ids of each whole text; null and empty texts have none.
 
     ``tokenizer`` is the path of a ``tokenizer.json`` file with byte-level BPE. A
-    special token written in a text becomes that token.
+    special token written in a text becomes that token. ``decoded`` names a further
+    column for the text that the ids decode to, for checking the round trip.
     """
     spark = docs.sparkSession
     merges = read_tokenizer(spark, tokenizer)
@@ -386,9 +410,16 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", name: str = "tok
 
     def start():
         encoder = Encoder(shared.value, kinds.value, Lexicon(SparkFiles.get(lexicon)))
-        return lambda texts: [encoder.encode(texts)]
+        decoder = Decoder(shared.value.token_bytes)
+
+        def compute(texts: pa.Array) -> list[pa.Array]:
+            ids = encoder.encode(texts)
+            return [ids, decoder.decode(ids)] if decoded else [ids]
+
+        return compute
 
-    return add_columns(docs, text, T.StructType().add(name, T.ArrayType(T.IntegerType())), start)
+    new = T.StructType().add(name, T.ArrayType(T.IntegerType()))
+    return add_columns(docs, text, new.add(decoded, T.StringType()) if decoded else new, start)
 
 
 def decode(rows: DataFrame, tokenizer: str, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
@@ -400,22 +431,8 @@ def decode(rows: DataFrame, tokenizer: str, ids: str = "token_ids", name: str =
     shared = rows.sparkSession.sparkContext.broadcast(read_tokenizer(rows.sparkSession, tokenizer).token_bytes)
 
     def start():
-        table = [*shared.value, b""]
-        flat = np.frombuffer(b"".join(table), np.uint8)
-        lengths = np.array([len(t) for t in table])
-        begins = np.cumsum(lengths) - lengths
-
-        def compute(lists: pa.Array) -> list[pa.Array]:
-            bounds = np.r_[0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)]
-            tokens = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-            tokens = np.where((tokens >= 0) & (tokens < len(table)), tokens, len(table) - 1)
-            sizes = lengths[tokens]
-            ends = np.r_[0, np.cumsum(sizes)]
-            raw = flat[np.repeat(begins[tokens] - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
-            places = ends[bounds].tolist()
-            return [pa.array([raw[a:b].decode("utf-8", "replace") for a, b in zip(places, places[1:], strict=False)], pa.string())]
-
-        return compute
+        decoder = Decoder(shared.value)
+        return lambda lists: [decoder.decode(lists)]
 
     lists = F.coalesce(F.col(f"`{ids}`").cast("array<int>"), F.array().cast("array<int>"))
     return add_columns(rows, lists, T.StructType().add(name, T.StringType()), start)

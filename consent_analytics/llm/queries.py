@@ -107,9 +107,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    docs, path = _table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_path()
-    decoded = bpe.decode(bpe.encode(docs, path).drop("text"), path)
-    return decoded.select(
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.encode(docs, tokenizer_path(), decoded="decoded").select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
