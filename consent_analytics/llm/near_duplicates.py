@@ -33,7 +33,7 @@ from consent_analytics.runtime import stored, work_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS_PER_BAND = 10, 3
-LEADERS = 6
+LEADERS = 4
 LEAST_YIELD = 0.001
 FREQUENCY_BITS = 19
 DRAW_BITS = 16
