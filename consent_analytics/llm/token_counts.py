@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from consent_analytics.runtime import stored
+
 SPAN = 1024
 
 
@@ -31,6 +33,7 @@ def totals_by_limit(histogram: DataFrame) -> DataFrame:
     share of at least q is the q-quantile of the lengths. An empty histogram has no
     limits. Lengths are summed up by spans first, so that no task needs them all.
     """
+    histogram = stored(histogram, "token-counts")
     rows = histogram.withColumns({"span": F.expr(f"n_tokens div {SPAN}"), "tokens": F.col("n_tokens") * F.col("documents")})
     spans = rows.groupBy("span").agg(F.sum("documents").alias("span_documents"), F.sum("tokens").alias("span_tokens"))
     above = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
