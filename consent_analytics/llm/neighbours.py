@@ -8,7 +8,8 @@ ranked by the exact inner product of the original vectors.
 
 Vectors without clear clusters have neighbours all over a curve, so a query must
 see a fixed share of each, ``(2 * REACH + 1) / BLOCKS``, whatever the number of
-vectors. Blocks are split into parts of bounded size, which run as tasks of
+vectors. Small tables have fewer blocks, of ``BLOCK_VECTORS`` or more, and are
+searched whole if they have less than ``2 * REACH + 2`` of them. Blocks are split into parts of bounded size, which run as tasks of
 their own.
 """
 
@@ -23,12 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from consent_analytics.llm.blocks import add_columns
-from consent_analytics.runtime import stored
 
 CURVES, DIMENSIONS, BITS = 5, 8, 4
 BLOCKS, REACH = 20, 4
 SAMPLE_VECTORS = 20_000
 PART_VECTORS = 10_000
+BLOCK_VECTORS = 100
 
 
 def hilbert_keys(places: np.ndarray, bits: int) -> np.ndarray:
@@ -70,7 +71,7 @@ class Curves:
     cuts: list[np.ndarray]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, longest: float) -> Curves:
+    def fit(cls, sample: np.ndarray, longest: float, blocks: int) -> Curves:
         random = np.random.default_rng(7)
         size, wanted = sample.shape[1] + 1, CURVES * DIMENSIONS
         turns = [np.linalg.qr(random.normal(size=(size, size)))[0] for _ in range(-(-wanted // size))]
@@ -79,7 +80,7 @@ class Curves:
         seen = curves.extended(sample, False) @ turns
         curves.low, curves.high = np.quantile(seen, [0.001, 0.999], axis=0)
         keys = curves.keys(sample, False)
-        curves.cuts = [np.quantile(k, np.arange(1, BLOCKS) / BLOCKS, method="nearest") for k in keys]
+        curves.cuts = [np.quantile(k, np.arange(1, blocks) / blocks, method="nearest") for k in keys]
         return curves
 
     def extended(self, vectors: np.ndarray, queries: bool) -> np.ndarray:
@@ -177,7 +178,8 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_i
     sample = usable.where(F.pmod(F.xxhash64("id"), F.lit(step)) == 0).select("vector").toArrow()["vector"]
     if not len(sample):
         sample = usable.select("vector").limit(1).toArrow()["vector"]
-    curves = spark.sparkContext.broadcast(Curves.fit(_matrix(sample, size), float(np.sqrt(most["square"]))))
+    blocks = min(BLOCKS, -(-most["n"] // BLOCK_VECTORS))
+    curves = spark.sparkContext.broadcast(Curves.fit(_matrix(sample, size), float(np.sqrt(most["square"])), blocks))
 
     row_parts = -(-most["n"] // (BLOCKS * PART_VECTORS))
     query_parts = -(-most["asking"] * (2 * REACH + 1) // (BLOCKS * PART_VECTORS))
@@ -188,11 +190,12 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_i
         .select("id", "vector", F.posexplode("blocks").alias("curve", "block"), _part(row_parts).alias("row_part"))
         .select("*", _every(query_parts).alias("query_part"))
     )
-    first = F.least(F.greatest(F.col("middle") - REACH, F.lit(0)), F.lit(BLOCKS - 1 - 2 * REACH))
+    first = F.greatest(F.least(F.col("middle") - REACH, F.lit(blocks - 1 - 2 * REACH)), F.lit(0))
+    last = F.least(first + 2 * REACH, F.lit(blocks - 1))
     queries = (
         _with_blocks(usable.where("asks").select("id", "vector"), curves, size, True)
         .select("id", "vector", F.posexplode("blocks").alias("curve", "middle"), _part(query_parts).alias("query_part"))
-        .select("*", F.explode(F.sequence(first, first + 2 * REACH)).alias("block"))
+        .select("*", F.explode(F.sequence(first, last)).alias("block"))
         .select("id", "vector", "curve", "block", "query_part", _every(row_parts).alias("row_part"))
     )
 
