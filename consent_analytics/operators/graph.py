@@ -39,11 +39,11 @@ def _pass_to_smaller(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its least node) for every node with an edge.
+    """``node`` and ``component``, the least node connected to it, where that is another node.
 
     The first two columns of ``edges`` are the ends of undirected edges; null
-    ends, self-loops and repeats are ignored. Nodes without an edge to another
-    node are their own component and are not listed.
+    ends, self-loops and repeats are ignored. Nodes that are not listed are the
+    least of their component, or have no edge to another node.
     """
     one, two = (F.col(f"`{name}`") for name in edges.columns[:2])
     current = stored(

@@ -34,33 +34,6 @@ def vendor_enablement(clean_with_token: DataFrame) -> DataFrame:
     )
 
 
-def purpose_pairs(clean_with_token: DataFrame) -> DataFrame:
-    """Unordered pairs of purposes enabled together, with the number of events holding both.
-
-    Events are first reduced to their distinct purpose sets with a count, so
-    pairs are generated once per distinct set, not once per event.
-    """
-    sets = clean_with_token.select(F.array_sort(_distinct_items("token", "purposes_enabled")).alias("s"))
-    per_set = sets.where(F.size("s") >= 2).groupBy("s").agg(F.count(F.lit(1)).alias("_n"))
-    pairs = per_set.select(
-        "_n",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "s",
-                    lambda a: F.transform(
-                        F.filter("s", lambda b: b > a),
-                        lambda b: F.struct(a.alias("purpose_a"), b.alias("purpose_b")),
-                    ),
-                )
-            )
-        ).alias("p"),
-    )
-    return pairs.groupBy(F.col("p.purpose_a").alias("purpose_a"), F.col("p.purpose_b").alias("purpose_b")).agg(
-        F.sum("_n").cast("long").alias("events")
-    )
-
-
 def vendor_visitor_sets(clean_with_token: DataFrame) -> DataFrame:
     """(vendor, user_id) rows of clean events enabling the vendor; user_id may be null.
 

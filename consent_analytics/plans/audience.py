@@ -91,11 +91,6 @@ def vendor_enablement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.vendor_enablement(_with_token(spark, data_dir))
 
 
-def purpose_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often two consent purposes are enabled together on the same clean event."""
-    return tokens.purpose_pairs(_with_token(spark, data_dir))
-
-
 DISTINCT_VISITORS_BY_HOUR_SQL = (
     CLEAN_SQL
     + """
@@ -313,18 +308,6 @@ FROM both_lists GROUP BY vendor
 """
 )
 
-PURPOSE_COOCCURRENCE_SQL = (
-    CLEAN_LISTED_SQL
-    + """,
-items AS (SELECT DISTINCT datehour, event_id, unnest(purposes_enabled) AS purpose FROM listed),
-known AS (SELECT * FROM items WHERE purpose IS NOT NULL)
-SELECT a.purpose AS purpose_a, b.purpose AS purpose_b, CAST(count(*) AS BIGINT) AS events
-FROM known a JOIN known b ON a.datehour = b.datehour AND a.event_id = b.event_id AND a.purpose < b.purpose
-GROUP BY ALL
-"""
-)
-
-
 def consent_funnel_by_domain_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and site, identified visitors who viewed, were asked, and gave consent."""
     return audience.consent_funnel(_clean(spark, data_dir))

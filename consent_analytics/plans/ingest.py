@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from consent_analytics.model import CLEAN_COLUMNS, RAW_COLUMNS
+from consent_analytics.model import CLEAN_COLUMNS, RAW_COLUMNS, REPORT_SCHEMA
 from consent_analytics.operators import cleaning, metrics, visitors
 from consent_analytics.plans.audience import TIMED_SQL as AUDIENCE_TIMED_SQL
 from consent_analytics.plans.events import (
@@ -42,6 +42,7 @@ from consent_analytics.sources.tables import (
     write_report,
     write_table,
 )
+from consent_analytics.streaming.sinks import replace_hours
 
 
 
@@ -94,7 +95,7 @@ def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.archive_quarantine(read_event_archives(spark, data_dir))
 
 
-def _raw_table(spark: SparkSession, purpose: str) -> str:
+def _raw_table(spark: SparkSession, purpose: str, file_format: str = "parquet") -> str:
     """Create a raw table for this run and return its qualified name."""
     name = f"{DATABASE}.raw_events_{uuid.uuid4().hex[:12]}"
     base = checkpoint_root(spark).rstrip("/")
@@ -102,6 +103,7 @@ def _raw_table(spark: SparkSession, purpose: str) -> str:
         spark,
         name,
         work_dir(spark, purpose),
+        file_format,
         database_location=f"{base}/consent-analytics/warehouse/{DATABASE}.db",
     )
     return name
@@ -126,6 +128,13 @@ def raw_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_table(spark, table)
 
 
+def raw_table_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw events as a catalog table of JSON text and read it back through SQL."""
+    table = _raw_table(spark, "raw_json_table", "json")
+    load_partitions(spark, read_raw_events(spark, data_dir), table)
+    return read_raw_table(spark, table)
+
+
 def delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows of the re-delivered landing files."""
     return json_lines.raw_rows(json_lines.parse_event_lines(read_event_lines(spark, data_dir)))
@@ -154,9 +163,12 @@ def hour_reload_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_report_hours(raw_delivered: DataFrame, destination: str) -> None:
-    """Recompute the delivered hours from the delivered rows and replace only those partitions."""
-    report = metrics.hourly_report(cleaning.clean_events(raw_delivered))
-    write_report(report, destination, partition_overwrite="dynamic")
+    """Recompute the delivered hours from the delivered rows and replace only those partitions.
+
+    A delivered hour without clean events loses its rows.
+    """
+    report = metrics.hourly_report(cleaning.clean_events(raw_delivered)).repartition("datehour")
+    replace_hours(raw_delivered.sparkSession, destination, report, REPORT_SCHEMA, raw_delivered.select("datehour"))
 
 
 def report_hour_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,14 +153,14 @@ def read_event_folders(spark: SparkSession, root: str) -> DataFrame:
 
     Spark's JSON reader with the fixed schema: ``datehour`` comes from the
     folder through partition discovery, malformed lines become rows null
-    except ``datehour`` (permissive mode) and only ``*.json`` files are
-    read. Every folder under ``root`` must be of the form ``datehour=<hour>``;
-    for landing areas with other folders use ``read_landing_folder``.
+    except ``datehour`` (permissive mode). Other files and folders under
+    ``root`` are left alone.
     """
     return (
         spark.read.schema(RAW_SCHEMA)
         .option("mode", "PERMISSIVE")
         .option("pathGlobFilter", "*.json")
-        .json(root.rstrip("/"))
+        .option("basePath", root.rstrip("/"))
+        .json(f"{root.rstrip('/')}/datehour=*")
         .select(*RAW_COLUMNS)
     )

@@ -150,17 +150,13 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = "datehour")
     writer.parquet(path)
 
 
-# Delivered or touched hours are few; up to this many are listed so a table
-# read is pruned to their partitions, beyond it a semi-join is used.
-MAX_LISTED_HOURS = 10_000
-
-
 def filter_hours(table: DataFrame, hours: DataFrame) -> DataFrame:
-    """Rows of ``table`` in the hours of ``hours``, reading only those partitions when few."""
-    listed = [r[0] for r in hours.select("datehour").distinct().limit(MAX_LISTED_HOURS + 1).collect()]
-    if len(listed) <= MAX_LISTED_HOURS:
-        return table.where(F.col("datehour").isin(listed))
-    return table.join(hours, "datehour", "left_semi")
+    """Rows of ``table`` in the hours of ``hours``, reading only those partitions.
+
+    The distinct hours are listed first: calendar hours, under 9,000 a year.
+    """
+    listed = [r[0] for r in hours.select("datehour").distinct().collect()]
+    return table.where(F.col("datehour").isin(listed))
 
 
 def remove_staging(spark: SparkSession, path: str) -> None:
