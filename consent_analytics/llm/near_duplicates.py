@@ -8,9 +8,10 @@ equal to their weighted Jaccard similarity. Texts that agree in a whole band of
 picks are candidates; the exact weighted similarity of their whole texts decides.
 
 Equal texts are one text from the start. A band bucket is never expanded into
-all pairs: each text is compared with a few leaders of its bucket. Texts still apart
-from others in their bucket are then compared with new leaders, as long as at least
-``LEAST_YIELD`` of these comparisons find a link.
+all pairs: each text is compared with a few leaders of its bucket, mostly texts whose
+picks many others share, as the original of many edited copies does. Texts still apart
+from others in their bucket are then compared with new leaders, until no comparison
+finds a link.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +35,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS_PER_BAND = 10, 3
 LEADERS = 4
-LEAST_YIELD = 0.001
 FREQUENCY_BITS = 19
 DRAW_BITS = 16
 TEXT_BITS = 16
@@ -171,14 +171,20 @@ def _linked(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     return pairs.join(first, "one").join(second, "two").mapInArrow(compare, "one binary, two binary")
 
 
+def _lateness(turn: int, place: int) -> Column:
+    """A random value for each text, the smaller the more texts share its buckets."""
+    chance = (F.pmod(F.xxhash64("text_key", F.lit(turn), F.lit(place)), F.lit(1 << 30)) + 1) / (1 << 30)
+    return -F.log(chance) / F.pow("neighbours", F.lit(2))
+
+
 def _pairs_with_leaders(members: DataFrame, turn: int) -> DataFrame:
     """Each text of a bucket with the bucket's leaders of this turn, unless already together.
 
     The first turn has two leaders, which meet every pair of a bucket of up to
     three texts; later turns have ``LEADERS`` new ones each.
     """
-    orders = [F.struct(F.xxhash64("text_key", F.lit(turn), F.lit(i)), "text_key", "component") for i in range(LEADERS // 2)]
-    ends = [end(order) for order in (orders if turn else orders[:1]) for end in (F.min, F.max)]
+    orders = [F.struct(_lateness(turn, i), "text_key", "component") for i in range(LEADERS)]
+    ends = [F.min(order) for order in orders] if turn else [F.min(orders[0]), F.max(orders[0])]
     leaders = members.groupBy("bucket").agg(
         F.array(*ends).alias("leaders"), F.min("component").alias("least"), F.max("component").alias("most")
     )
@@ -212,7 +218,12 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     )
     members = texts.select("text_key", "id", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(members.join(sizes, "bucket"), "near-duplicates")
+    shared = (
+        members.join(sizes, "bucket")
+        .groupBy("text_key", "id")
+        .agg(F.sum("size").alias("neighbours"), F.collect_list(F.struct("bucket", "size")).alias("buckets"))
+    )
+    members = stored(shared.select("text_key", "id", "neighbours", F.inline("buckets")), "near-duplicates")
     whole = docs.select(
         F.col(f"`{doc_id}`").alias("id"), F.unhex(F.md5(F.col(f"`{text}`").cast("string"))).alias("text_key"),
         F.col(f"`{text}`").cast("string").alias("body"),
@@ -232,8 +243,6 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         found.write.mode("append").parquet(links)
         components = connected_components(spark.read.schema(found.schema).parquet(links))
         components = components.withColumnRenamed("node", "text_key")
-        if turn and n_found < LEAST_YIELD * pairs.count():
-            break
         labelled = members.where("size > 3").join(components, "text_key", "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "text_key"))
         turn += 1
