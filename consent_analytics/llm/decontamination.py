@@ -5,24 +5,30 @@ fewer words is one pattern. All patterns form one Aho-Corasick automaton over
 word numbers, and each text is read through it once. A match is a range of words,
 which the word positions map back to characters of the original text.
 
-The benchmark is a curated set of test items. It is read to the driver and sent
-to every task, where the automaton takes about 1 kB for each word of the set.
+The automaton takes about 1 kB for each word of the benchmark, in every task. The
+items are therefore read in parts of at most ``PART_WORDS`` words: a usual benchmark
+is one part, and a larger one costs one more pass over the texts for each further part.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from consent_analytics.llm.blocks import add_columns
 from consent_analytics.llm.words import WordFinder, Words, text_bytes
+from consent_analytics.runtime import stored
 
 WINDOW_WORDS = 10
-SPANS = T.ArrayType(T.StructType().add("start", T.IntegerType()).add("end", T.IntegerType()))
+PART_WORDS = 200_000
+SPAN = ("first_word", "end_word", "start", "end")
+SPANS = T.ArrayType(T.StructType([T.StructField(name, T.IntegerType()) for name in SPAN]))
 COLUMNS = (
     T.StructType()
     .add("n_words", T.LongType())
@@ -32,11 +38,23 @@ COLUMNS = (
 )
 
 
-def item_words(items: list[tuple[str, str]]) -> list[tuple[str, np.ndarray]]:
-    """Item id and word hashes of every item that has words."""
-    finder = WordFinder()
-    found = [(name, finder.find(pa.array([text], pa.string())).hashes) for name, text in items if text]
-    return [(name, words) for name, words in found if len(words)]
+def item_parts(items: Iterable[tuple[str, str]], part_words: int) -> Iterator[list[tuple[str, np.ndarray]]]:
+    """Item ids and word hashes, in lists of at most ``part_words`` words; at least one list.
+
+    A longer item is cut into pieces that overlap, so that each of its windows is whole in one.
+    """
+    finder, part, room = WordFinder(), [], part_words
+    step = max(1, part_words - WINDOW_WORDS + 1)
+    for name, text in items:
+        words = finder.find(pa.array([text or ""], pa.string())).hashes
+        for at in range(0, max(1, len(words) - WINDOW_WORDS + 1) if len(words) else 0, step):
+            piece = words[at : at + step + WINDOW_WORDS - 1]
+            if part and len(piece) > room:
+                yield part
+                part, room = [], part_words
+            part.append((name, piece))
+            room -= len(piece)
+    yield part
 
 
 class Scanner:
@@ -81,33 +99,22 @@ class Scanner:
         return np.cumsum(hit)[:-1] > 0, items
 
 
-def _spans(texts: pa.Array, words: Words, hit: np.ndarray) -> list[list[tuple[int, int]]]:
-    """Character ranges of the hit words of each text, runs of hit words joined."""
+def _spans(texts: pa.Array, words: Words, hit: np.ndarray) -> list[list[dict[str, int]]]:
+    """Word and character ranges of each text's runs of hit words."""
     raw, _ = text_bytes(texts)
-    out: list[list[tuple[int, int]]] = [[] for _ in range(len(texts))]
+    out: list[list[dict[str, int]]] = [[] for _ in range(len(texts))]
     for text in np.flatnonzero(np.diff(np.r_[0, np.cumsum(hit)][words.bounds])).tolist():
         low, high, begin = words.bounds[text], words.bounds[text + 1], words.offsets[text]
         characters = np.r_[0, np.cumsum((raw[begin : words.offsets[text + 1]] & 0xC0) != 0x80)]
         steps = np.diff(np.r_[0, hit[low:high].astype(np.int8), 0])
-        starts, ends = words.starts[low + np.flatnonzero(steps > 0)], words.ends[low + np.flatnonzero(steps < 0) - 1]
-        out[text] = list(
-            zip(characters[starts - begin].tolist(), characters[ends - begin].tolist(), strict=True)
-        )
+        first, end = np.flatnonzero(steps > 0), np.flatnonzero(steps < 0)
+        starts, ends = characters[words.starts[low + first] - begin], characters[words.ends[low + end - 1] - begin]
+        out[text] = [dict(zip(SPAN, span, strict=True)) for span in np.stack([first, end, starts, ends], 1).tolist()]
     return out
 
 
-def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text"
-) -> DataFrame:
-    """``docs`` with ``n_words``, ``n_hit``, ``items`` and ``spans``.
-
-    ``n_hit`` counts the words of a text inside any match, ``items`` are the
-    sorted ids of the items matched, ``spans`` the matched ranges of characters,
-    end exclusive. Null and empty texts have no words. Items without words or
-    without an id match nothing; an item listed twice counts once.
-    """
-    rows = benchmark.select(F.col(f"`{item_id}`").cast("string"), F.col(f"`{item_text}`").cast("string"))
-    items = item_words([(r[0], r[1]) for r in rows.distinct().toLocalIterator() if r[0] is not None])
+def _scanned(docs: DataFrame, items: list[tuple[str, np.ndarray]], text: str) -> DataFrame:
+    """``docs`` with what one automaton finds."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def start():
@@ -118,11 +125,10 @@ def benchmark_matches(
             hit, found = scanner.matches(words)
             n_hit = np.diff(np.r_[0, np.cumsum(hit)][words.bounds])
             names = [sorted(found.get(i, ())) for i in range(len(texts))]
-            spans = [[{"start": a, "end": b} for a, b in s] for s in _spans(texts, words, hit)]
             return [
                 pa.array(words.counts(), pa.int64()), pa.array(n_hit, pa.int64()),
                 pa.array(names, pa.list_(pa.string())),
-                pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+                pa.array(_spans(texts, words, hit), pa.list_(pa.struct([(name, pa.int32()) for name in SPAN]))),
             ]
 
         return compute
@@ -130,6 +136,56 @@ def benchmark_matches(
     return add_columns(docs, text, COLUMNS, start)
 
 
+def _joined(spans: Column) -> Column:
+    """Ranges in order, those that overlap or touch made one."""
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.element_at(done, -1)
+        longer = F.struct(
+            last["first_word"].alias("first_word"), F.greatest(last["end_word"], span["end_word"]).alias("end_word"),
+            last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"),
+        )
+        touches = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end_word"] >= span["first_word"])
+        return F.when(touches, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(
+            F.concat(done, F.array(span))
+        )
+
+    return F.aggregate(F.array_sort(spans), F.array().cast(SPANS), add)
+
+
+def _with_earlier(found: DataFrame) -> DataFrame:
+    """One part's findings joined with those of the parts before, which ``_earlier`` holds."""
+    joined = found.withColumns({
+        "items": F.array_sort(F.array_union("items", "_earlier.items")),
+        "spans": _joined(F.concat("spans", "_earlier.spans")),
+    })
+    words = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
+    return joined.withColumn("n_hit", words).drop("_earlier")
+
+
+def benchmark_matches(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
+    part_words: int = PART_WORDS,
+) -> DataFrame:
+    """``docs`` with ``n_words``, ``n_hit``, ``items`` and ``spans``.
+
+    ``n_hit`` counts the words of a text inside any match, ``items`` are the
+    sorted ids of the items matched, ``spans`` the matched ranges of characters,
+    end exclusive. Null and empty texts have no words. Items without words or
+    without an id match nothing; an item listed twice counts once.
+    """
+    rows = benchmark.select(F.col(f"`{item_id}`").cast("string"), F.col(f"`{item_text}`").cast("string"))
+    items = ((r[0], r[1]) for r in rows.distinct().toLocalIterator() if r[0] is not None)
+    found = None
+    for part in item_parts(items, part_words):
+        if found is None:
+            found = _scanned(docs, part, text)
+        else:
+            earlier = stored(found.withColumn("_earlier", F.struct("items", "spans")), "benchmark-parts")
+            found = _with_earlier(_scanned(earlier, part, text))
+    return found.withColumn("spans", F.transform("spans", lambda s: F.struct(s["start"], s["end"])))
+
+
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark window, with the same columns."""
     row = F.struct([F.col(f"`{c}`") for c in docs.columns]).alias("row")

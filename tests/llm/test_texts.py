@@ -110,6 +110,8 @@ def test_benchmark_windows_match_brute_force(spark, odd):
     assert {r["doc_id"]: r for r in rows}[20]["text"][2:86] == texts[0][2:86]
     assert [tuple(s) for s in {r["doc_id"]: r for r in rows}[20]["spans"]] == [(2, 2 + 14 * 6 - 1)]
     assert all(found[i] == (0, []) for i, _ in ODD)
+    in_parts = decontamination.benchmark_matches(docs, benchmark, part_words=11).collect()
+    assert sorted(map(repr, in_parts)) == sorted(map(repr, rows))
     kept = decontamination.without_benchmark_text(docs, benchmark)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {1, 2, 3, 4, 5, 6, 7, 21, 24}
 
