@@ -47,7 +47,7 @@ def parse_lines(lines: DataFrame, datehour: Column, keep: list[str] | None = Non
     keep = keep or []
     events = parsed_events("line")
     # A malformed line becomes one event with every field null.
-    elements = F.when(events.isNull(), F.array(F.lit(None).cast(_EVENT))).otherwise(events)
+    elements = F.coalesce(events, F.array(F.lit(None).cast(_EVENT)))
     exploded = lines.where(~is_blank("line")).select(
         *keep, datehour.alias("_datehour"), F.posexplode(elements).alias("element", "_e")
     )
