@@ -1,8 +1,9 @@
 """Near-duplicate documents by consistent weighted sampling.
 
 A text is the weighted set of its five-word shingles: how often a shingle
-occurs in it, times how rare the shingle is in the corpus, so that a passage
-which many documents share counts for little. Improved consistent weighted
+occurs in it, times how rare the shingle is among the distinct texts, so that a passage
+which many of them share counts for less. It still keeps most of its weight, or an edit of
+one word would set a text apart from a large group of copies. Improved consistent weighted
 sampling picks shingles such that two texts agree in a pick with a probability
 equal to their weighted Jaccard similarity. Texts that agree in a whole band of
 picks are candidates; the exact weighted similarity of their whole texts decides.
@@ -36,6 +37,7 @@ SIMILARITY = 0.8
 BANDS, ROWS_PER_BAND = 10, 3
 LEADERS = 4
 FREQUENCY_BITS = 19
+LEAST_RARITY = 0.75
 DRAW_BITS = 16
 TEXT_BITS = 16
 
@@ -66,10 +68,10 @@ def _slots(keys: np.ndarray) -> np.ndarray:
     return ((keys << np.uint64(TEXT_BITS)) >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
 
 
-def shingle_rarity(docs: DataFrame, text: str) -> np.ndarray:
-    """Inverse document frequency by hashed shingle, counted over all documents.
+def shingle_rarity(texts: DataFrame) -> np.ndarray:
+    """Inverse document frequency by hashed shingle, from ``LEAST_RARITY`` to 1.
 
-    The table has a fixed number of slots. Shingles that share a slot add up, so
+    ``texts`` has each distinct text once, as ``body``. The table has a fixed number of slots. Shingles that share a slot add up, so
     a slot counts as frequent only by what it holds above the load that chance
     explains.
     """
@@ -87,7 +89,7 @@ def shingle_rarity(docs: DataFrame, text: str) -> np.ndarray:
             [pa.array(np.r_[used, -1].astype(np.int32)), pa.array(np.r_[total[used], texts_seen])], names=["slot", "n"]
         )
 
-    rows = docs.select(F.col(f"`{text}`").cast("string")).mapInArrow(count, "slot int, n long")
+    rows = texts.select("body").mapInArrow(count, "slot int, n long")
     counts = rows.groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(1 << FREQUENCY_BITS)
     real = counts["slot"] >= 0
@@ -95,7 +97,7 @@ def shingle_rarity(docs: DataFrame, text: str) -> np.ndarray:
     documents = counts["n"][~real].sum()
     load = total.mean()
     frequency = np.maximum(total - load - 5 * np.sqrt(load), 1)
-    return np.log1p(documents / frequency) / np.log1p(max(documents, 1))
+    return np.maximum(np.log1p(documents / frequency) / np.log1p(max(documents, 1)), LEAST_RARITY)
 
 
 def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,18 +133,14 @@ def _bands(found: Shingled, rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(places), pa.array(bands.reshape(-1).view(np.int64)))
 
 
-def _signatures(docs: DataFrame, doc_id: str, text: str, rarity) -> DataFrame:
-    """``id``, ``text_key`` and ``bands`` of every document."""
+def _signatures(texts: DataFrame, rarity) -> DataFrame:
+    """``texts`` with ``bands`` in place of ``body``."""
 
     def start():
         finder, weights = WordFinder(), rarity.value
         return lambda texts: [_bands(_shingled(finder, texts, weights), len(texts))]
 
-    source = docs.select(
-        F.col(f"`{doc_id}`").alias("id"), F.unhex(F.md5(F.col(f"`{text}`").cast("string"))).alias("text_key"),
-        F.col(f"`{text}`").alias("body"),
-    )
-    return add_columns(source, "body", T.StructType().add("bands", T.ArrayType(T.LongType())), start).drop("body")
+    return add_columns(texts, "body", T.StructType().add("bands", T.ArrayType(T.LongType())), start).drop("body")
 
 
 def similarities(one: pa.Array, two: pa.Array, rarity: np.ndarray, finder: WordFinder) -> np.ndarray:
@@ -208,14 +206,14 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     like no other. Repeated rows get the same class. Other columns are ignored.
     """
     spark = docs.sparkSession
-    rarity = spark.sparkContext.broadcast(shingle_rarity(docs, text))
-    signed = stored(_signatures(docs, doc_id, text, rarity), "near-duplicates")
-    texts = stored(
-        signed.where("text_key is not null")
-        .groupBy("text_key")
-        .agg(F.min("id").alias("id"), F.first("bands").alias("bands")),
+    body = F.col(f"`{text}`").cast("string")
+    rows = docs.select(F.col(f"`{doc_id}`").alias("id"), F.unhex(F.md5(body)).alias("text_key"), body.alias("body"))
+    whole = stored(
+        rows.where("text_key is not null").groupBy("text_key").agg(F.min("id").alias("id"), F.first("body").alias("body")),
         "near-duplicates",
     )
+    rarity = spark.sparkContext.broadcast(shingle_rarity(whole))
+    texts = stored(_signatures(whole, rarity), "near-duplicates")
     members = texts.select("text_key", "id", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = (
@@ -224,14 +222,7 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         .agg(F.sum("size").alias("neighbours"), F.collect_list(F.struct("bucket", "size")).alias("buckets"))
     )
     members = stored(shared.select("text_key", "id", "neighbours", F.inline("buckets")), "near-duplicates")
-    whole = docs.select(
-        F.col(f"`{doc_id}`").alias("id"), F.unhex(F.md5(F.col(f"`{text}`").cast("string"))).alias("text_key"),
-        F.col(f"`{text}`").cast("string").alias("body"),
-    )
-    bodies = stored(
-        whole.join(members.select("id", "text_key").distinct(), ["id", "text_key"]).dropDuplicates(["text_key"]),
-        "near-duplicates",
-    )
+    bodies = stored(whole.join(members.select("text_key").distinct(), "text_key", "left_semi"), "near-duplicates")
     links = work_dir(spark, "near-duplicates")
     labelled, turn = members.withColumn("component", F.col("text_key")), 0
     while True:
@@ -252,7 +243,7 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     named = classes.groupBy("component").agg(F.min("id").alias("class_id"))
     named = classes.join(named, "component").select("text_key", "class_id")
     return (
-        signed.select("id", "text_key")
+        rows.select("id", "text_key")
         .join(named, "text_key", "left")
         .select(
             F.col("id").alias(doc_id),

@@ -132,6 +132,16 @@ def test_near_duplicates(spark, odd):
     assert near_duplicates.duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_one_word_edits_in_a_group_of_a_third_of_all_texts(spark):
+    base, edits = _words(100, 9), []
+    for i in range(400):
+        edits.append(" ".join(base[: i % 100] + [f"edit{i}"] + base[i % 100 + 1 :]))
+    texts = [" ".join(base)] * 600 + edits + [" ".join(_words(100, 1_000 + i)) for i in range(2_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert all(classes[i] == (0 if i < 1_000 else i) for i in range(len(texts)))
+
+
 def test_quality_on_held_out_labels(spark, sf001, odd):
     docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
