@@ -197,17 +197,17 @@ def _pairs_with_leaders(members: DataFrame, turn: int) -> DataFrame:
     )
 
 
-def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id`` and ``keep``.
+def _rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    body = F.col(f"`{text}`").cast("string")
+    return docs.select(F.col(f"`{doc_id}`").alias("id"), F.unhex(F.md5(body)).alias("text_key"), body.alias("body"))
 
-    Documents joined by links of similar texts are a class, named by its least
-    id, and that document is the one to keep. Texts of one to four words are a
-    single shingle; texts without words are alike only if equal; a null text is
-    like no other. Repeated rows get the same class. Other columns are ignored.
+
+def _text_classes(rows: DataFrame) -> DataFrame:
+    """Per distinct text its ``text_key`` and ``first``, the least id of its class with the text it belongs to.
+
+    Ids go before null; ties are settled by the text.
     """
-    spark = docs.sparkSession
-    body = F.col(f"`{text}`").cast("string")
-    rows = docs.select(F.col(f"`{doc_id}`").alias("id"), F.unhex(F.md5(body)).alias("text_key"), body.alias("body"))
+    spark = rows.sparkSession
     whole = stored(
         rows.where("text_key is not null").groupBy("text_key").agg(F.min("id").alias("id"), F.first("body").alias("body")),
         "near-duplicates",
@@ -240,8 +240,21 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     classes = texts.join(components, "text_key", "left").select(
         "text_key", "id", F.coalesce("component", "text_key").alias("component")
     )
-    named = classes.groupBy("component").agg(F.min("id").alias("class_id"))
-    named = classes.join(named, "component").select("text_key", "class_id")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")).alias("first")
+    named = classes.groupBy("component").agg(first)
+    return classes.join(named, "component").select("text_key", "first")
+
+
+def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: ``doc_id``, ``class_id`` and ``keep``.
+
+    Documents joined by links of similar texts are a class, named by its least
+    id, and that document is the one to keep. Texts of one to four words are a
+    single shingle; texts without words are alike only if equal; a null text is
+    like no other. Repeated rows get the same class. Other columns are ignored.
+    """
+    rows = _rows(docs, doc_id, text)
+    named = _text_classes(rows).select("text_key", F.col("first.id").alias("class_id"))
     return (
         rows.select("id", "text_key")
         .join(named, "text_key", "left")
@@ -256,7 +269,13 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each class, all its columns kept.
 
-    Of rows that repeat an id, every one stays or none.
+    That is the row with the least id, also where rows or ids are repeated or ids are
+    null. Rows with a null text all stay.
     """
-    dropped = duplicate_classes(docs, doc_id, text).where(~F.col("keep")).select(F.col(f"`{doc_id}`").alias("_dropped"))
-    return docs.join(dropped.distinct(), docs[f"`{doc_id}`"] == F.col("_dropped"), "left_anti")
+    named = _text_classes(_rows(docs, doc_id, text))
+    kept = named.where("text_key = first.text_key").select(F.struct("first.id", "first.text_key").alias("key"))
+    body = F.col(f"`{text}`").cast("string")
+    key = F.struct(F.col(f"`{doc_id}`").alias("id"), F.unhex(F.md5(body)).alias("text_key")).alias("key")
+    rows = docs.select(F.struct([F.col(f"`{c}`") for c in docs.columns]).alias("row"), key)
+    one_each = rows.join(kept, "key").dropDuplicates(["key"]).select("row")
+    return one_each.union(rows.where("key.text_key is null").select("row")).select("row.*")

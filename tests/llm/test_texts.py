@@ -142,6 +142,14 @@ def test_one_word_edits_in_a_group_of_a_third_of_all_texts(spark):
     assert all(classes[i] == (0 if i < 1_000 else i) for i in range(len(texts)))
 
 
+def test_one_row_stays_of_repeated_rows_and_ids(spark):
+    x, y, z, w = (" ".join(_words(50, 20 + i)) for i in range(4))
+    rows = [(5, x), (5, y), (3, y), (7, x), (1, z), (1, z), (None, w), (None, w), (8, None), (9, None)]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 6
+    assert {tuple(r) for r in kept} == {(5, x), (3, y), (1, z), (None, w), (8, None), (9, None)}
+
+
 def test_quality_on_held_out_labels(spark, sf001, odd):
     docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
