@@ -11,6 +11,8 @@ and aliases of an allowed and a blocked address are allowed.
 
 from __future__ import annotations
 
+from urllib.parse import urljoin
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,13 +47,26 @@ def canonical_form(url: Column) -> Column:
 
 
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Redirects and canonical links that pages declare: ``address`` and ``target``."""
+    """Redirects and canonical links that pages declare: ``address`` and ``target``.
+
+    Relative targets are resolved against the page's own address.
+    """
+
+    def resolve(address, target):
+        try:
+            return urljoin(address, target)
+        except ValueError:
+            return target
+
     page = F.col(f"`{html}`")
     canonical = F.regexp_extract(F.regexp_extract(page, CANONICAL, 0), r"""(?i)href=["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(F.regexp_extract(page, REFRESH, 0), r"""(?i)url=["']?([^"'\s>]+)""", 1)
-    return pages.select(
+    declared = pages.select(
         F.col(f"`{url}`").alias("address"), F.explode(F.array(canonical, refresh)).alias("target")
-    ).where(F.col("target").contains("://"))
+    ).where("target != ''")
+    return declared.select("address", F.udf(resolve, "string")("address", "target").alias("target")).where(
+        F.col("target").rlike("^[A-Za-z][A-Za-z0-9+.-]*://")
+    )
 
 
 def rule_decisions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -82,7 +97,8 @@ def rule_decisions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 def judged(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
 
-    ``links`` are pairs of addresses of the same page. ``rule`` is the rule that
+    ``links`` are pairs of addresses of the same page, which need not be in ``pages``
+    for the rules to hold for them. ``rule`` is the rule that
     fits the address itself, else null. Addresses that neither a rule nor an alias
     decides are allowed, as are null ones. Columns of these names are replaced.
     """
@@ -93,12 +109,18 @@ def judged(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str = "url
         F.struct(kept).alias("row"), host_of(address).alias("host"), path_of(address).alias("path"),
         canonical_form(address).alias("page"),
     )
-    decisions = stored(rule_decisions(parts, rules), "url-rules")
+    links = stored(links, "url-links")
     first, second = links.columns[:2]
+    end = F.col("end")
+    ends = links.select(F.explode(F.array(F.col(f"`{first}`"), F.col(f"`{second}`"))).alias("end")).select(
+        host_of(end).alias("host"), path_of(end).alias("path"), canonical_form(end).alias("page")
+    )
+    addresses = parts.select("host", "path", "page").union(ends).distinct()
+    decisions = stored(rule_decisions(addresses, rules), "url-rules")
     components = connected_components(
         links.select(canonical_form(F.col(f"`{first}`")), canonical_form(F.col(f"`{second}`")))
     )
-    known = parts.select("host", "path", "page").distinct().join(decisions, ["host", "path"]).select("page", "verdict")
+    known = addresses.join(decisions, ["host", "path"]).select("page", "verdict")
     group = F.coalesce("component", "page").alias("group")
     groups = (
         known.join(components, known["page"] == components["node"], "left")

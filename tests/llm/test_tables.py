@@ -77,6 +77,26 @@ def test_pages_declare_links(spark):
     }
 
 
+def test_relative_links_and_targets_that_are_no_pages(spark):
+    html = '<link rel="canonical" href="{}">'
+    pages = spark.createDataFrame(
+        [
+            ("http://a.test/b/c", html.format("/x?u=http://y.test")), ("http://b.test/b/c", html.format("../d")),
+            ("http://c.test/1", html.format("//bad.test/1")), ("http://d.test/1", html.format("http://bad.test/2")),
+            ("http://e.test/1", html.format("mailto:x")), ("http://f.test/1", html.format("/out/1")),
+        ],
+        "url string, html string",
+    )
+    links = url_filter.page_links(pages)
+    assert {tuple(r) for r in links.collect()} == {
+        ("http://a.test/b/c", "http://a.test/x?u=http://y.test"), ("http://b.test/b/c", "http://b.test/d"),
+        ("http://c.test/1", "http://bad.test/1"), ("http://d.test/1", "http://bad.test/2"), ("http://f.test/1", "http://f.test/out/1"),
+    }
+    rules = spark.createDataFrame([("bad.test/", "block"), ("f.test/out/", "block")], "rule string, verdict string")
+    blocked = url_filter.judged(pages, rules, links).where("verdict = 'block'").collect()
+    assert {r["url"] for r in blocked} == {"http://c.test/1", "http://d.test/1", "http://f.test/1"}
+
+
 def test_neighbours_reach_nine_in_ten_of_brute_force(spark):
     random_rows = np.random.default_rng(2).normal(size=(1_500, 24))
     vectors = [(i, v.tolist()) for i, v in enumerate(random_rows)] + [(2_000 + i, random_rows[0].tolist()) for i in range(60)]
