@@ -81,6 +81,14 @@ def test_clusters_take_any_purpose_text(spark):
     assert learning.cluster_sites(learning.consent_profiles(clean), k=2).count() == 6
 
 
+def test_profiles_tell_purposes_apart(spark):
+    names = ["market_research", "ads_measurement"]
+    rows = [(n, "pageview", 1, '{"purposes":{"enabled":["%s"]}}' % n) for n in names] + [("none", "pageview", 1, None)]
+    clean = spark.createDataFrame(rows, "domain string, event_type string, user_consent int, token string")
+    profiles = learning.consent_profiles(clean).drop("domain").collect()
+    assert len({str(p) for p in profiles}) == 3
+
+
 def test_forecast_divides_by_the_days_that_cover_the_hour(spark):
     hours = [f"2021-01-0{d}-{h:02}" for d in (1, 2, 3) for h in range(24)][12:60]
     rows = [(f"{h}{i}", "pageview", "a", h, "u", "FR", 1) for h in hours for i in range(3)]
