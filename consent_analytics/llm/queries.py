@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from consent_analytics.llm import (
     bpe,
     decontamination,
+    fingerprints,
     language,
     near_duplicates,
     neighbours,
     personal_data,
     quality,
+    repetition,
     sharding,
     token_counts,
     url_filter,
+    whitening,
 )
 from consent_analytics.runtime import table_path
 
@@ -129,3 +132,36 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = [count(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four largest whitened components of every vector."""
+    rows = whitening.stepped_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    found, error = whitening.fit(rows, components=4)
+    explained = F.array(*[F.lit(float(value / found.trace)) for value in found.eigenvalues]).cast("array<double>")
+    rows = whitening.whitened(rows, found).select(
+        "vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened")
+    )
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def document_fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the component of linked documents it belongs to."""
+    found = fingerprints.linked_documents(_table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the longest one, and digests of all runs and of the text without repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    rows = repetition.with_runs(docs).select("doc_id", "runs", "collapsed", longest.alias("longest"))
+    start, length, period = -F.col("longest.col2"), F.col("longest.length"), -F.col("longest.col3")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return rows.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
