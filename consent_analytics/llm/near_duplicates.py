@@ -8,11 +8,11 @@ sampling picks shingles such that two texts agree in a pick with a probability
 equal to their weighted Jaccard similarity. Texts that agree in a whole band of
 picks are candidates; the exact weighted similarity of their whole texts decides.
 
-Equal texts are one text from the start. A band bucket is never expanded into
-all pairs: each text is compared with a few leaders of its bucket, mostly texts whose
-picks many others share, as the original of many edited copies does. Texts still apart
-from others in their bucket are then compared with new leaders, until no comparison
-finds a link.
+Equal texts are one text from the start. In each bucket of texts that agree in a band,
+every text is first compared with one leader: the text whose picks most others share, as
+the original of many edited copies does, then with others. That joins nearly all copies. At last every text meets
+all texts of its bucket that are still in another class. A sketch of further picks tells pairs that are
+far from similar, so that only the others have their whole texts compared.
 """
 
 from __future__ import annotations
@@ -34,8 +34,13 @@ from consent_analytics.runtime import stored, work_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS_PER_BAND = 10, 3
-LEADERS = 4
+BANDS, ROWS_PER_BAND = 12, 4
+LEADER_TURNS = 3
+SKETCH_PICKS, PICKS_PER_WORD = 192, 16
+SKETCH = [f"sketch_{i}" for i in range(SKETCH_PICKS // PICKS_PER_WORD)]
+# Texts at a similarity of 0.8 are seen to differ in 36 of 192 picks on average, in more than this with a probability of 0.02.
+DIFFERING_PICKS = 47
+SMALL_BUCKET = 3
 FREQUENCY_BITS = 19
 LEAST_RARITY = 0.75
 DRAW_BITS = 16
@@ -90,11 +95,11 @@ def shingle_rarity(texts: DataFrame) -> np.ndarray:
         )
 
     rows = texts.select("body").mapInArrow(count, "slot int, n long")
-    counts = rows.groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = rows.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    slot, n = counts.column("slot").to_numpy(), counts.column("n").to_numpy()
     total = np.zeros(1 << FREQUENCY_BITS)
-    real = counts["slot"] >= 0
-    total[counts["slot"][real]] = counts["n"][real]
-    documents = counts["n"][~real].sum()
+    total[slot[slot >= 0]] = n[slot >= 0]
+    documents = n[slot < 0].sum()
     load = total.mean()
     frequency = np.maximum(total - load - 5 * np.sqrt(load), 1)
     return np.maximum(np.log1p(documents / frequency) / np.log1p(max(documents, 1)), LEAST_RARITY)
@@ -106,41 +111,55 @@ def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return -np.log(values[0] * values[1]), np.log(-np.log(values[2] * values[3])), values[4]
 
 
-def _bands(found: Shingled, rows: int) -> pa.Array:
-    """Per text one hash for each band of picks; null for texts without words."""
+def _picks(found: Shingled, count: int) -> Iterator[np.ndarray]:
+    """For each pick, a hash of the chosen shingle of every text that has words."""
     owner = found.owners()
     begins = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(owner) else np.empty(0, np.int64)
-    lengths = np.diff(np.r_[begins, len(owner)])
-    group = np.repeat(np.arange(len(begins)), lengths)
+    group = np.repeat(np.arange(len(begins)), np.diff(np.r_[begins, len(owner)]))
     shingle, log_weight = found.keys << np.uint64(TEXT_BITS), np.log(found.weights)
     rate, scale, shift = _draws()
-    bands = np.zeros((len(begins), BANDS), np.uint64)
-    for pick in range(BANDS * ROWS_PER_BAND):
+    for pick in range(count if len(begins) else 0):
         odd = np.uint64(mixed(np.array([pick + 1], np.uint64))[0] | np.uint64(1))
         draw = ((shingle * odd) >> np.uint64(64 - DRAW_BITS)).astype(np.int64)
         r, beta = rate[draw], shift[draw]
         level = np.floor(log_weight / r + beta)
         rank = scale[draw] - r * (level - beta + 1)
-        if len(begins):
-            best = np.flatnonzero(rank == np.minimum.reduceat(rank, begins)[group])
-            best = best[np.r_[True, group[best][1:] != group[best][:-1]]]
-            chosen = mixed(shingle[best] ^ level[best].astype(np.int64).view(np.uint64))
-            band = pick // ROWS_PER_BAND
-            bands[:, band] = mixed(bands[:, band] + chosen + np.uint64(band))
+        best = np.flatnonzero(rank == np.minimum.reduceat(rank, begins)[group])
+        best = best[np.r_[True, group[best][1:] != group[best][:-1]]]
+        yield mixed(shingle[best] ^ level[best].astype(np.int64).view(np.uint64))
+
+
+def _bands(found: Shingled, rows: int) -> pa.Array:
+    """Per text one hash for each band of picks; none for texts without words."""
+    owners = np.unique(found.owners())
+    bands = np.zeros((len(owners), BANDS), np.uint64)
+    for pick, chosen in enumerate(_picks(found, BANDS * ROWS_PER_BAND)):
+        band = pick // ROWS_PER_BAND
+        bands[:, band] = mixed(bands[:, band] + chosen + np.uint64(band))
     size = np.zeros(rows, np.int64)
-    size[owner[begins]] = BANDS
+    size[owners] = BANDS
     places = np.r_[0, np.cumsum(size)].astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(places), pa.array(bands.reshape(-1).view(np.int64)))
 
 
-def _signatures(texts: DataFrame, rarity) -> DataFrame:
-    """``texts`` with ``bands`` in place of ``body``."""
+def _sketches(found: Shingled, rows: int) -> list[pa.Array]:
+    """Per text four bits of every pick, in the columns of ``SKETCH``."""
+    owners = np.unique(found.owners())
+    words = np.zeros((len(SKETCH), rows), np.uint64)
+    for pick, chosen in enumerate(_picks(found, SKETCH_PICKS)):
+        word, place = divmod(pick, PICKS_PER_WORD)
+        words[word, owners] |= (chosen & np.uint64(15)) << np.uint64(4 * place)
+    return [pa.array(word.view(np.int64)) for word in words]
+
+
+def _with_picks(texts: DataFrame, rarity, new: T.StructType, compute) -> DataFrame:
+    """``texts`` with the columns ``new`` in place of ``body``."""
 
     def start():
         finder, weights = WordFinder(), rarity.value
-        return lambda texts: [_bands(_shingled(finder, texts, weights), len(texts))]
+        return lambda texts: compute(_shingled(finder, texts, weights), len(texts))
 
-    return add_columns(texts, "body", T.StructType().add("bands", T.ArrayType(T.LongType())), start).drop("body")
+    return add_columns(texts, "body", new, start).drop("body")
 
 
 def similarities(one: pa.Array, two: pa.Array, rarity: np.ndarray, finder: WordFinder) -> np.ndarray:
@@ -169,32 +188,52 @@ def _linked(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     return pairs.join(first, "one").join(second, "two").mapInArrow(compare, "one binary, two binary")
 
 
-def _lateness(turn: int, place: int) -> Column:
-    """A random value for each text, the smaller the more texts share its buckets."""
-    chance = (F.pmod(F.xxhash64("text_key", F.lit(turn), F.lit(place)), F.lit(1 << 30)) + 1) / (1 << 30)
-    return -F.log(chance) / F.pow("neighbours", F.lit(2))
+def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``members`` of the buckets that hold several components, with their ``component``."""
+    labelled = members.join(components, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
+    spans = labelled.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return labelled.join(spans.where("least < most").select("bucket"), "bucket", "left_semi")
 
 
 def _pairs_with_leaders(members: DataFrame, turn: int) -> DataFrame:
-    """Each text of a bucket with the bucket's leaders of this turn, unless already together.
+    """Each text of a bucket with one leader, unless both are in the same component.
 
-    The first turn has two leaders, which meet every pair of a bucket of up to
-    three texts; later turns have ``LEADERS`` new ones each.
+    That is first the text that shares buckets with the most others, then a random one.
     """
-    orders = [F.struct(_lateness(turn, i), "text_key", "component") for i in range(LEADERS)]
-    ends = [F.min(order) for order in orders] if turn else [F.min(orders[0]), F.max(orders[0])]
-    leaders = members.groupBy("bucket").agg(
-        F.array(*ends).alias("leaders"), F.min("component").alias("least"), F.max("component").alias("most")
-    )
-    met = members.join(leaders.where("least < most").drop("least", "most"), "bucket")
-    return (
-        met.select("text_key", "component", F.explode("leaders").alias("leader"))
-        .where(F.col("component") != F.col("leader.component"))
-        .select(
-            F.least("text_key", "leader.text_key").alias("one"), F.greatest("text_key", "leader.text_key").alias("two")
-        )
-        .distinct()
+    order = F.struct("neighbours", "text_key") if not turn else F.struct(F.xxhash64("text_key", F.lit(turn)), "text_key")
+    best = members.groupBy("bucket").agg(F.max_by(F.struct("text_key", "component"), order).alias("leader"))
+    met = members.join(best, "bucket").where("component != leader.component")
+    one, two = F.col("text_key"), F.col("leader.text_key")
+    return met.select(F.least(one, two).alias("one"), F.greatest(one, two).alias("two")).distinct()
+
+
+def _differing_picks() -> Column:
+    """In how many picks the sketches of ``a`` and ``b`` differ; one in 16 differing picks goes unseen."""
+    total = F.lit(0)
+    for name in SKETCH:
+        bits = F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return total
+
+
+def _pairs_apart(members: DataFrame, bodies: DataFrame, rarity) -> DataFrame:
+    """All pairs of a bucket's texts in different components, unless their sketches are far apart.
+
+    In buckets of up to ``SMALL_BUCKET`` texts the sketches don't matter.
+    """
+    new = T.StructType([T.StructField(name, T.LongType()) for name in SKETCH])
+    asked = bodies.join(members.select("text_key").distinct(), "text_key", "left_semi")
+    sketches = stored(_with_picks(asked, rarity, new, _sketches), "near-duplicates")
+    apart = stored(members.join(sketches, "text_key"), "near-duplicates")
+    near = (F.col("a.size") <= SMALL_BUCKET) | (_differing_picks() <= DIFFERING_PICKS)
+    met = apart.alias("a").join(
+        apart.alias("b"),
+        (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.text_key") < F.col("b.text_key"))
+        & (F.col("a.component") != F.col("b.component")) & near,
     )
+    return met.select(F.col("a.text_key").alias("one"), F.col("b.text_key").alias("two")).distinct()
 
 
 def _rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -213,30 +252,24 @@ def _text_classes(rows: DataFrame) -> DataFrame:
         "near-duplicates",
     )
     rarity = spark.sparkContext.broadcast(shingle_rarity(whole))
-    texts = stored(_signatures(whole, rarity), "near-duplicates")
-    members = texts.select("text_key", "id", F.explode("bands").alias("bucket"))
+    bands = T.StructType().add("bands", T.ArrayType(T.LongType()))
+    texts = stored(_with_picks(whole, rarity, bands, lambda found, rows: [_bands(found, rows)]), "near-duplicates")
+    members = texts.select("text_key", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = (
-        members.join(sizes, "bucket")
-        .groupBy("text_key", "id")
-        .agg(F.sum("size").alias("neighbours"), F.collect_list(F.struct("bucket", "size")).alias("buckets"))
+    shared = members.join(sizes, "bucket").groupBy("text_key").agg(
+        F.sum("size").alias("neighbours"), F.collect_list(F.struct("bucket", "size")).alias("buckets")
     )
-    members = stored(shared.select("text_key", "id", "neighbours", F.inline("buckets")), "near-duplicates")
-    bodies = stored(whole.join(members.select("text_key").distinct(), "text_key", "left_semi"), "near-duplicates")
+    members = stored(shared.select("text_key", "neighbours", F.inline("buckets")), "near-duplicates")
+    bodies = stored(whole.select("text_key", "body").join(members.select("text_key").distinct(), "text_key", "left_semi"), "near-duplicates")
     links = work_dir(spark, "near-duplicates")
-    labelled, turn = members.withColumn("component", F.col("text_key")), 0
-    while True:
-        pairs = stored(_pairs_with_leaders(labelled, turn), "near-duplicates")
-        found = stored(_linked(pairs, bodies, rarity), "near-duplicates")
-        n_found = found.count()
-        if turn and not n_found:
-            break
+    components = members.select("text_key", F.col("text_key").alias("component")).limit(0)
+    for turn in range(LEADER_TURNS + 1):
+        apart = stored(_apart(members, components), "near-duplicates")
+        pairs = _pairs_with_leaders(apart, turn) if turn < LEADER_TURNS else _pairs_apart(apart, bodies, rarity)
+        found = _linked(stored(pairs, "near-duplicates"), bodies, rarity)
         found.write.mode("append").parquet(links)
         components = connected_components(spark.read.schema(found.schema).parquet(links))
         components = components.withColumnRenamed("node", "text_key")
-        labelled = members.where("size > 3").join(components, "text_key", "left")
-        labelled = labelled.withColumn("component", F.coalesce("component", "text_key"))
-        turn += 1
     classes = texts.join(components, "text_key", "left").select(
         "text_key", "id", F.coalesce("component", "text_key").alias("component")
     )

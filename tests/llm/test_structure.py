@@ -7,7 +7,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
-from consent_analytics.llm import fingerprints, repetition, whitening
+from consent_analytics.llm import fingerprints, near_duplicates, repetition, whitening
 from consent_analytics.llm.words import WordFinder
 
 
@@ -128,3 +128,17 @@ def test_whitening_without_variance(spark):
         found, _ = whitening.fit(stepped, components=4)
         assert len(found.eigenvalues) == 0
         assert [r["whitened"] for r in whitening.whitened(stepped, found).collect()] == [[]] * some.count()
+
+
+def test_similar_pairs_among_alike_texts_are_found(spark):
+    pick, texts = random.Random(2), []
+    base = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(200)]
+    for i in range(700):
+        words = list(base)
+        for place in pick.sample(range(200), 7):
+            words[place] = f"q{i}x{place}"
+        texts.append(words)
+    copies = [[*words[:90], "changed", *words[91:]] for words in texts[:150]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts + copies)], "doc_id long, text string")
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert len(classes) == 850 and sum(classes[i] == classes[700 + i] for i in range(150)) >= 149
