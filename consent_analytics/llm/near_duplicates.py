@@ -224,16 +224,18 @@ def _pairs_apart(members: DataFrame, bodies: DataFrame, rarity) -> DataFrame:
     In buckets of up to ``SMALL_BUCKET`` texts the sketches don't matter.
     """
     new = T.StructType([T.StructField(name, T.LongType()) for name in SKETCH])
-    asked = bodies.join(members.select("text_key").distinct(), "text_key", "left_semi")
+    asked = bodies.join(members.groupBy("text_key").agg(F.collect_list("bucket").alias("buckets")), "text_key")
     sketches = stored(_with_picks(asked, rarity, new, _sketches), "near-duplicates")
     apart = stored(members.join(sketches, "text_key"), "near-duplicates")
     near = (F.col("a.size") <= SMALL_BUCKET) | (_differing_picks() <= DIFFERING_PICKS)
+    # Texts that share several buckets meet in the first of them only.
+    first = F.array_min(F.array_intersect("a.buckets", "b.buckets")) == F.col("a.bucket")
     met = apart.alias("a").join(
         apart.alias("b"),
         (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.text_key") < F.col("b.text_key"))
-        & (F.col("a.component") != F.col("b.component")) & near,
+        & (F.col("a.component") != F.col("b.component")) & near & first,
     )
-    return met.select(F.col("a.text_key").alias("one"), F.col("b.text_key").alias("two")).distinct()
+    return met.select(F.col("a.text_key").alias("one"), F.col("b.text_key").alias("two"))
 
 
 def _rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
