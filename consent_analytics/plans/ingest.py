@@ -51,6 +51,11 @@ def json_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_lines.parse_event_lines(read_event_lines(spark, data_dir))
 
 
+def landing_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and kinds of value that delivered lines hold, those the raw schema ignores included."""
+    return json_lines.field_inventory(read_event_lines(spark, data_dir))
+
+
 def malformed_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour folder: lines read, blank lines, malformed lines and rows produced."""
     return json_lines.malformed_counts(read_event_lines(spark, data_dir))

@@ -24,6 +24,14 @@ from consent_analytics.sources.paths import hour_of, is_hour_file, is_json_file,
 _EVENT = T.StructType([f for f in RAW_SCHEMA.fields if f.name != "datehour"])
 _EVENTS = T.ArrayType(_EVENT)
 _BLANK = r"^\s*$"
+_USER = _EVENT["user"].dataType
+# The same fields as variants, which tell an object or array from text that looks like one.
+_TEXT_FIELDS = [f.name for f in _EVENT.fields if f.name != "user"]
+_KINDS = T.ArrayType(T.StructType([
+    *[T.StructField(name, T.VariantType()) for name in _TEXT_FIELDS],
+    T.StructField("user", T.StructType([T.StructField(f.name, T.VariantType()) for f in _USER.fields])),
+]))
+_NESTED = rf"""["']({"|".join([*_TEXT_FIELDS, *_USER.names])})["']\s*:\s*[\[{{]"""
 
 
 def is_blank(line: Column | str) -> Column:
@@ -34,7 +42,34 @@ def is_blank(line: Column | str) -> Column:
 def parsed_events(line: Column | str) -> Column:
     """The line as an array of events; null when it is not an object or array of objects."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.from_json(c, _EVENTS)
+    events = F.from_json(c, _EVENTS)
+    # The text type takes objects and arrays as their JSON text, so lines that may hold some are looked at again.
+    return F.when(c.rlike(_NESTED), _without_nested(events, F.from_json(c, _KINDS))).otherwise(events)
+
+
+def _kind(value: Column) -> Column:
+    """The JSON kind of a variant: string, number, boolean, object, array or null."""
+    schema = F.schema_of_variant(value)
+    return (
+        F.when(schema.startswith("OBJECT"), "object").when(schema.startswith("ARRAY"), "array")
+        .when(schema == "STRING", "string").when(schema == "BOOLEAN", "boolean").when(schema == "VOID", "null").otherwise("number")
+    )
+
+
+def _without_nested(events: Column, kinds: Column) -> Column:
+    """``events`` with null in place of each text field that holds an object or array."""
+
+    def text(event: Column, kind: Column, name: str) -> Column:
+        nested = F.coalesce(_kind(kind[name]).isin("object", "array"), F.lit(False))
+        return F.when(~nested, event[name]).alias(name)
+
+    def cleaned(event: Column, kind: Column) -> Column:
+        user = F.struct(*[text(event["user"], kind["user"], name) for name in _USER.names])
+        texts = {name: text(event, kind, name) for name in _TEXT_FIELDS}
+        texts["user"] = F.when(event["user"].isNotNull(), user).alias("user")
+        return F.when(event.isNotNull(), F.struct(*[texts[f.name] for f in _EVENT.fields]))
+
+    return F.zip_with(events, kinds, cleaned)
 
 
 def parse_lines(lines: DataFrame, datehour: Column, keep: list[str] | None = None) -> DataFrame:
@@ -130,6 +165,32 @@ def path_partitions(event_lines: DataFrame) -> DataFrame:
     )
 
 
+def field_inventory(event_lines: DataFrame) -> DataFrame:
+    """Every field that delivered objects hold, with its kinds of value, counts and hours.
+
+    Reads accepted files. Objects are lines that are one and elements of lines that are arrays of objects. The
+    fields of a ``user`` object are listed with ``in_user``. ``in_schema`` tells
+    whether a load reads the field.
+    """
+    spark = event_lines.sparkSession
+    lines = event_lines.where(is_hour_file("file_path") & parsed_events("line").isNotNull())
+    found = F.coalesce(F.from_json("line", "array<variant>"), F.array(F.from_json("line", "variant")))
+    objects = lines.select(hour_of("file_path").alias("datehour"), F.explode(found).alias("_object"))
+
+    def fields(rows: DataFrame, column: str) -> DataFrame:
+        return rows.lateralJoin(spark.tvf.variant_explode(F.col(column).outer())).select(
+            "datehour", F.col("key").alias("field"), F.col("value").alias("_value")
+        )
+
+    top = fields(objects, "_object")
+    users = top.where((F.col("field") == "user") & (_kind(F.col("_value")) == "object")).withColumnRenamed("_value", "_user")
+    both = top.withColumn("in_user", F.lit(False)).union(fields(users.drop("field"), "_user").withColumn("in_user", F.lit(True)))
+    known = F.when(F.col("in_user"), F.col("field").isin(_USER.names)).otherwise(F.col("field").isin(_EVENT.names))
+    return both.groupBy("in_user", "field", _kind(F.col("_value")).alias("kind")).agg(
+        F.count(F.lit(1)).alias("objects"), F.min("datehour").alias("first_datehour"), F.max("datehour").alias("last_datehour")
+    ).withColumn("in_schema", known)
+
+
 def relative_file_path(full_path: Column, root: str) -> Column:
     """A listed file's path from the landing folder's own name on, like ``landing/<hour>/<file>``."""
     name = root.rstrip("/").rsplit("/", 1)[-1]

@@ -306,3 +306,36 @@ def test_archive_folder_source(spark):
     rows = job.raw_events_from(spark, root, "archives").collect()
     assert sorted(r["id"] for r in rows) == ["1", "2"]
     assert {r["datehour"] for r in rows} == {"2021-01-23-10"}
+
+
+def _delivered(spark, texts):
+    return spark.createDataFrame(
+        [(f"{HOUR}/a.json", n, line, ARRIVED) for n, line in enumerate(texts)],
+        "file_path string, line_no int, line string, arrived_at timestamp_ntz",
+    )
+
+
+def test_objects_in_text_fields_are_null_on_their_own(spark):
+    # Lines made up for the test.
+    texts = [
+        '{"id":{"a":1},"type":"pageview","user":{"id":"u","token":"{\\"id\\":{}}"}}',
+        '[{"id":"1","type":[2],"user":{"id":{"b":2},"token":"t"}},{"id":"2","type":"{x}"}]',
+        '{"id": 12.5, "domain" : ["a"], "user": null}',
+    ]
+    rows = json_lines.parse_event_lines(_delivered(spark, texts)).orderBy("line_no", "element").collect()
+    assert [(r["id"], r["type"], r["domain"], r["user"] and tuple(r["user"])) for r in rows] == [
+        (None, "pageview", None, ("u", None, '{"id":{}}')), ("1", None, None, (None, None, "t")),
+        ("2", "{x}", None, None), ("12.5", None, None, None),
+    ]
+
+
+def test_field_inventory(spark):
+    # Lines made up for the test.
+    texts = ['{"id":"1","n":1.5,"user":{"id":7,"x":null}}', '[{"id":2},{"id":"3","user":[1]}]', "oops", "", '{"user":{}}', "[]", '[1]']
+    rows = json_lines.field_inventory(_delivered(spark, texts)).collect()
+    assert {(r["in_user"], r["field"], r["kind"], r["objects"], r["in_schema"]) for r in rows} == {
+        (False, "id", "string", 2, True), (False, "id", "number", 1, True), (False, "n", "number", 1, False),
+        (False, "user", "object", 2, True), (False, "user", "array", 1, True), (True, "id", "number", 1, True),
+        (True, "x", "null", 1, False),
+    }
+    assert len(rows) == 7 and {r["first_datehour"] for r in rows} == {"2021-01-23-10"}
