@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +16,18 @@ BLOCK_BYTES = 2_000_000
 BLOCK_ROWS = 1 << 14
 
 
+class Shared:
+    """A value sent to every executor once, classes included, so that workers need not have this package."""
+
+    def __init__(self, spark: SparkSession, value: object):
+        self.sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @property
+    def value(self) -> object:
+        """A fresh copy; read it once per task."""
+        return cloudpickle.loads(self.sent.value)
+
+
 def blocks(values: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``BLOCK_ROWS`` rows and ``BLOCK_BYTES`` of text or list items.
 

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from consent_analytics.llm.blocks import add_columns, blocks
+from consent_analytics.llm.blocks import Shared, add_columns, blocks
 from consent_analytics.llm.words import RangeHasher, text_bytes
-from consent_analytics.runtime import work_dir
+from consent_analytics.runtime import stored, work_dir
 
 LEXICON_WORDS = 50_000
 REMEMBERED_WORDS = 400_000
@@ -332,7 +332,7 @@ def read_tokenizer(spark: SparkSession, path: str) -> Merges:
 
 
 def frequent_words(docs: DataFrame, text: str, kinds, most: int = LEXICON_WORDS) -> list[str]:
-    """The ``most`` frequent words of the whole corpus, ties by the word."""
+    """The most frequent words of the whole corpus: at most ``most``, words of equal count in or out together."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter, hashed, counts = WordSplitter(kinds.value, {}), RangeHasher(), Counter()
@@ -354,8 +354,17 @@ def frequent_words(docs: DataFrame, text: str, kinds, most: int = LEXICON_WORDS)
         yield rows()
 
     texts = docs.select(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")))
-    total = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in total.orderBy(F.desc("n"), "word").limit(most).collect()]
+    total = stored(texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "lexicon")
+    # Only counts are compared first, so that no task sends words which are not chosen.
+    sizes = total.groupBy("n").count().orderBy(F.desc("n")).limit(most).collect()
+    chosen, least = 0, None
+    for row in sizes:
+        chosen += row["count"]
+        if chosen > most:
+            break
+        least = row["n"]
+    words = total.where(F.col("n") >= F.lit(least)).select("word").collect()
+    return sorted(r["word"] for r in words)
 
 
 def share_lexicon(spark: SparkSession, merges: Merges, words: list[str]) -> str:
@@ -406,11 +415,12 @@ def encode(
     merges = read_tokenizer(spark, tokenizer)
     kinds = spark.sparkContext.broadcast(character_kinds())
     lexicon = share_lexicon(spark, merges, frequent_words(docs, text, kinds))
-    shared = spark.sparkContext.broadcast(merges)
+    shared = Shared(spark, merges)
 
     def start():
-        encoder = Encoder(shared.value, kinds.value, Lexicon(SparkFiles.get(lexicon)))
-        decoder = Decoder(shared.value.token_bytes)
+        tokens = shared.value
+        encoder = Encoder(tokens, kinds.value, Lexicon(SparkFiles.get(lexicon)))
+        decoder = Decoder(tokens.token_bytes)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             ids = encoder.encode(texts)

@@ -16,11 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from consent_analytics.llm.blocks import add_columns, blocks
+from consent_analytics.llm.blocks import Shared, add_columns, blocks
 from consent_analytics.llm.words import byte_table, mixed, text_bytes
 
 NGRAM = 5
@@ -28,6 +28,7 @@ SLOT_BITS = 22
 HASHES = 3
 TEXTS_PER_LANGUAGE = 2_000
 LEAST_COUNT = 3
+FEW_TEXTS = 20
 UNDECIDED = "und"
 
 
@@ -94,18 +95,22 @@ class LanguageFilters:
 
 
 def train(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageFilters:
-    """Filters learnt from labelled texts, about ``TEXTS_PER_LANGUAGE`` of each language.
+    """Filters learnt from labelled texts, at most ``TEXTS_PER_LANGUAGE`` different ones of each language.
 
-    The texts used are chosen by their hash, so they are the same every time. An
-    n-gram belongs to a language if it occurs ``LEAST_COUNT`` times in its texts.
+    The texts used are those of the least hashes, so they are the same every time, and copies count once. An
+    n-gram belongs to a language if it occurs ``LEAST_COUNT`` times in its texts, or once where
+    there are fewer than ``FEW_TEXTS``.
     Null texts and languages take no part.
     """
     known = docs.select(F.col(f"`{lang}`").cast("string").alias("lang"), F.col(f"`{text}`").alias("body")).dropna()
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageFilters.build({})
-    steps = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, max(1, n // TEXTS_PER_LANGUAGE))])
-    sample = known.where(F.pmod(F.xxhash64("body"), steps[F.col("lang")]) == 0)
+    hashed = known.withColumn("hash", F.xxhash64("body"))
+    least = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = hashed.select("lang", "hash").distinct().withColumn("place", least).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+    used = {r["lang"]: r["count"] for r in chosen.groupBy("lang").count().collect()}
+    sample = hashed.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"]).groupBy("lang", "hash").agg(F.first("body").alias("body"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = byte_table()
@@ -122,7 +127,8 @@ def train(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageFi
                     )
 
     counted = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    table = counted.where(F.col("n") >= LEAST_COUNT).select("lang", "gram").toPandas()
+    rare = [name for name, n in used.items() if n < FEW_TEXTS]
+    table = counted.where((F.col("n") >= LEAST_COUNT) | F.col("lang").isin(rare)).select("lang", "gram").toPandas()
     grams = {name: part.to_numpy().astype(np.uint64) for name, part in table.groupby("lang")["gram"]}
     order = sorted(sizes, key=lambda name: (-sizes[name], name))
     return LanguageFilters.build({name: grams.get(name, np.empty(0, np.uint64)) for name in order})
@@ -135,7 +141,7 @@ def identify(
 
     Texts that are null or hold no letter are ``und`` with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
+    shared = Shared(docs.sparkSession, filters)
     lettered = F.coalesce(F.col(f"`{text}`").cast("string").rlike(r"\p{L}"), F.lit(False)).alias("_lettered")
 
     def start():

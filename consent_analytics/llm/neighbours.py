@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from consent_analytics.llm.blocks import add_columns
+from consent_analytics.llm.blocks import Shared, add_columns
 
 CURVES, DIMENSIONS, BITS = 5, 8, 4
 BLOCKS, REACH = 20, 4
@@ -179,7 +179,7 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_i
     if not len(sample):
         sample = usable.select("vector").limit(1).toArrow()["vector"]
     blocks = min(BLOCKS, -(-most["n"] // BLOCK_VECTORS))
-    curves = spark.sparkContext.broadcast(Curves.fit(_matrix(sample, size), float(np.sqrt(most["square"])), blocks))
+    curves = Shared(spark, Curves.fit(_matrix(sample, size), float(np.sqrt(most["square"])), blocks))
 
     row_parts = -(-most["n"] // (BLOCKS * PART_VECTORS))
     query_parts = -(-most["asking"] * (2 * REACH + 1) // (BLOCKS * PART_VECTORS))

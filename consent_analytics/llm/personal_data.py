@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from consent_analytics.llm.blocks import add_columns
+from consent_analytics.llm.blocks import Shared, add_columns
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_TEXTS = 20_000
@@ -271,7 +271,7 @@ def find_personal_data(docs: DataFrame, field: Field, text: str = "text", name:
     A span has a kind, a range of characters, end exclusive, and whether a rule
     found it. Null and empty texts have none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(field)
+    shared = Shared(docs.sparkSession, field)
     signal = re.compile("[0-9@]")
 
     def start():
@@ -292,7 +292,7 @@ def redacted(docs: DataFrame, field: Field, text: str = "text") -> DataFrame:
 
     Of overlapping spans the first is named and all are removed. Null stays null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(field)
+    shared = Shared(docs.sparkSession, field)
 
     def start():
         learnt = shared.value

@@ -173,3 +173,16 @@ def test_language_on_held_out_documents(spark, sf001, odd):
     assert named[4][0] in filters.languages
     none = language.train(docs.limit(0))
     assert {r["lang_pred"] for r in language.identify(odd, none).collect()} == {"und"}
+
+
+def test_rare_and_copied_languages_are_learnt(spark):
+    # Each made-up language has words of its own letters.
+    def text(letters, seed):
+        pick = random.Random(seed)
+        return " ".join("".join(pick.choices(letters, k=4)) for _ in range(60))
+
+    rows = [("aa", text("abcd", i)) for i in range(60)] + [("bb", text("efgh", i)) for i in range(2)]
+    rows += [("cc", text("ijkl", 1))] * 3_000
+    filters = language.train(spark.createDataFrame(rows, "lang string, text string"))
+    asked = spark.createDataFrame([(lang, t) for lang, t in dict.fromkeys(rows)], "lang string, text string")
+    assert language.identify(asked, filters).where("lang = lang_pred").count() == 63
