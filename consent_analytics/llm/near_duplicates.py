@@ -35,7 +35,7 @@ from consent_analytics.runtime import stored, work_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS_PER_BAND = 12, 4
-LEADER_TURNS = 3
+LEADER_TURNS = 2
 SKETCH_PICKS, PICKS_PER_WORD = 192, 16
 SKETCH = [f"sketch_{i}" for i in range(SKETCH_PICKS // PICKS_PER_WORD)]
 # Texts at a similarity of 0.8 are seen to differ in 36 of 192 picks on average, in more than this with a probability of 0.02.
@@ -264,9 +264,10 @@ def _text_classes(rows: DataFrame) -> DataFrame:
     members = stored(shared.select("text_key", "neighbours", F.inline("buckets")), "near-duplicates")
     bodies = stored(whole.select("text_key", "body").join(members.select("text_key").distinct(), "text_key", "left_semi"), "near-duplicates")
     links = work_dir(spark, "near-duplicates")
-    components = members.select("text_key", F.col("text_key").alias("component")).limit(0)
+    apart = members.withColumn("component", F.col("text_key"))
     for turn in range(LEADER_TURNS + 1):
-        apart = stored(_apart(members, components), "near-duplicates")
+        if turn:
+            apart = stored(_apart(members, components), "near-duplicates")
         pairs = _pairs_with_leaders(apart, turn) if turn < LEADER_TURNS else _pairs_apart(apart, bodies, rarity)
         found = _linked(stored(pairs, "near-duplicates"), bodies, rarity)
         found.write.mode("append").parquet(links)

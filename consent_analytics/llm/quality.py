@@ -57,14 +57,14 @@ def follow_the_leader(examples: list[tuple[np.ndarray, int]]) -> np.ndarray:
     prepared = []
     for slots, label in examples:
         used, count = np.unique(slots, return_counts=True)
-        prepared.append((np.r_[0, used], np.r_[1.0, count / np.sqrt(max(len(slots), 1))], label))
+        prepared.append((np.r_[0, used].astype(np.int32), count.astype(np.int32), np.sqrt(max(len(slots), 1)), label))
 
     def weights(z, n):
         return -np.sign(z) * np.maximum(np.abs(z) - L1, 0) / ((SMOOTHING + np.sqrt(n)) / RATE + L2)
 
     for _ in range(PASSES):
-        for used, value, label in prepared:
-            z, n = pull[used], seen[used]
+        for used, count, norm, label in prepared:
+            z, n, value = pull[used], seen[used], np.r_[1.0, count / norm]
             now = weights(z, n)
             slope = (_probability(now @ value) - label) * value
             pull[used] = z + slope - (np.sqrt(n + slope**2) - np.sqrt(n)) / RATE * now
