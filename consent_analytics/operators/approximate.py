@@ -6,11 +6,15 @@ summaries; both merge map-side, so no group is gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from consent_analytics.functions.eventtime import datehour_start
 from consent_analytics.model import PAGEVIEW
 
+# Summaries keep 2 to this power of bytes: a standard error near 0.8 %.
+SUMMARY_BITS = 14
+
 def _is_view():
     return F.col("event_type") == PAGEVIEW
 
@@ -59,3 +63,27 @@ def vendor_reach_estimate(vendor_visitors: DataFrame, rsd: float = 0.01) -> Data
     """Estimated distinct identified visitors per vendor."""
     estimate = F.approx_count_distinct("user_id", rsd).alias("visitors_estimate")
     return vendor_visitors.groupBy("vendor").agg(estimate)
+
+
+def visitor_summaries(clean: DataFrame) -> DataFrame:
+    """One mergeable summary of the identified visitors per site and hour (at most 16 kB each)."""
+    # Hashed first, as the summary would leave out empty ids.
+    visitor = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
+    return clean.groupBy("domain", "datehour").agg(F.hll_sketch_agg(visitor, F.lit(SUMMARY_BITS)).alias("visitors"))
+
+
+def reach_by_period(summaries: DataFrame, hours: int = 24) -> DataFrame:
+    """Distinct visitors per site in the last ``hours`` clock hours, and since its first hour, by merging summaries."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    numbered = summaries.withColumn("_hour", F.timestamp_diff("HOUR", epoch, datehour_start("datehour")))
+    by_hour = Window.partitionBy("domain").orderBy("_hour")
+
+    def visitors(period) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg("visitors").over(period))
+
+    return numbered.select(
+        "domain",
+        "datehour",
+        visitors(by_hour.rangeBetween(1 - hours, Window.currentRow)).alias(f"visitors_{hours}h_estimate"),
+        visitors(by_hour.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("visitors_to_date_estimate"),
+    )

@@ -171,3 +171,40 @@ def consent_funnel(clean: DataFrame) -> DataFrame:
     return counts.select(
         "*", _ratio("asked_and_consenting_visitors", "asked_visitors").alias("visitor_conversion")
     )
+
+
+def consent_share_shift(clean: DataFrame) -> DataFrame:
+    """Per site, the hour from which its consented share of pageviews settled at another level.
+
+    Running sums over the site's hours find the hour up to which consents depart most from the
+    site's overall share; the level shifts after it. Departures are compared as whole numbers
+    (multiplied by the site's pageviews), so ties are exact and go to the earliest hour. Sites
+    whose share never departs have no row. ``strength`` is the departure in units of its spread
+    under a constant share.
+    """
+    hours = clean.where(F.col("event_type") == PAGEVIEW).groupBy("domain", "datehour").agg(
+        F.count(F.lit(1)).alias("_views"), F.sum("user_consent").alias("_given")
+    )
+    site = Window.partitionBy("domain")
+    by_hour = site.orderBy("datehour")
+    sums = hours.select(
+        "domain",
+        F.lead("datehour").over(by_hour).alias("_next"), "datehour",
+        F.sum("_views").over(by_hour).alias("_n"), F.sum("_given").over(by_hour).alias("_c"),
+        F.sum("_views").over(site).alias("_all_n"), F.sum("_given").over(site).alias("_all_c"),
+    )
+    # Products of two counts can exceed 64 bits.
+    wide = {c: F.col(c).cast("decimal(18,0)") for c in ("_n", "_c", "_all_n", "_all_c")}
+    departure = F.abs(wide["_all_n"] * wide["_c"] - wide["_all_c"] * wide["_n"])
+    split = sums.withColumn("_departure", departure).groupBy("domain").agg(
+        F.max("_departure").alias("_departure"),
+        F.min_by(F.struct("_next", "_n", "_c", "_all_n", "_all_c"), F.struct(-F.col("_departure"), "datehour")).alias("_at"),
+    )
+    n, c, all_n, all_c = (F.col(f"_at.{x}").cast("double") for x in ("_n", "_c", "_all_n", "_all_c"))
+    return split.where(F.col("_departure") > 0).select(
+        "domain",
+        F.col("_at._next").alias("shift_datehour"),
+        (c / n).alias("share_before"),
+        ((all_c - c) / (all_n - n)).alias("share_after"),
+        (F.col("_departure").cast("double") / all_n / F.sqrt(all_c * (all_n - all_c) / all_n)).alias("strength"),
+    )

@@ -1,4 +1,4 @@
-"""Connected components, and the clusters of sites linked by shared visitors.
+"""Connected components, clusters of sites linked by shared visitors, and long-run shares of a random walk.
 
 Components use alternating star contraction: every node repeatedly passes its
 least neighbour on to its other neighbours, which turns each component into a
@@ -9,7 +9,7 @@ shared checkpoint folder, so a lost executor costs at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from consent_analytics.runtime import stored
@@ -81,3 +81,29 @@ def site_components(clean: DataFrame) -> DataFrame:
     )
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("domain", "component", "size")
+
+
+def walk_shares(nodes: DataFrame, moves: DataFrame, follow: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+    """``nodes`` (node) with ``rank``: the long-run share of steps that a random walk spends there.
+
+    With probability ``follow`` the walk takes one of the node's ``moves`` (source, target, moves),
+    each equally likely. Otherwise, and where there are none, it goes to any node. The shares are
+    passed along the moves until they change by less than ``tolerance`` in total. Each turn is one join and one
+    aggregate over the distinct pairs of nodes, written out so that lineage stays short.
+    """
+    total = Window.partitionBy("source")
+    links = stored(moves.select("source", "target", (F.col("moves") / F.sum("moves").over(total)).alias("_part")), "walk-links")
+    size = nodes.count()
+    if not size:
+        return nodes.withColumn("rank", F.lit(0.0))
+    # What a node receives along moves; the rest of the walk's steps spread evenly over all nodes.
+    received, arrived, change = stored(nodes.withColumn("_in", F.lit(1.0 / size)), "walk-shares"), 1.0, 1.0
+    rank = F.col("_in") * follow + (1 - follow * arrived) / size
+    while change > tolerance:
+        passed = links.join(received.select(F.col("node").alias("source"), rank.alias("_rank")), "source")
+        inflow = passed.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("_part") * F.col("_rank")).alias("_new"))
+        turn = received.select("node", F.col("_in").alias("_old")).join(inflow, "node", "left")
+        received = stored(turn.select("node", F.coalesce("_new", F.lit(0.0)).alias("_in"), "_old"), "walk-shares")
+        arrived, change = received.agg(F.sum("_in"), F.sum(F.abs(F.col("_in") - F.col("_old")))).first()
+        rank = F.col("_in") * follow + (1 - follow * arrived) / size
+    return received.select("node", rank.alias("rank"))

@@ -227,3 +227,24 @@ def hourly_report_by_join(
         avg_pageviews_per_user(clean),
     ]
     return combine_metrics(sets, null_keys=null_keys).select(*_report_columns(vocabulary))
+
+
+def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of two reports that differ: ``status`` (added, removed or changed) and both reports' figures.
+
+    The figures of a report that lacks the group are 0. A null country is one group. Both
+    reports go through one grouping, so no join has to match null keys.
+    """
+    group = REPORT_KEY
+    figures = [c for c in old.columns if c not in group]
+    row = F.struct(*figures)
+    both = old.select(*group, row.alias("_old"), F.lit(None).alias("_new")).unionByName(
+        new.select(*group, F.lit(None).alias("_old"), row.alias("_new"))
+    )
+    matched = both.groupBy(*group).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    status = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    return matched.where(~F.col("_old").eqNullSafe(F.col("_new"))).select(
+        *group,
+        status.alias("status"),
+        *[F.coalesce(F.col(f"_{side}")[c], F.lit(0)).alias(f"{side}_{c}") for side in ("old", "new") for c in figures],
+    )

@@ -308,6 +308,11 @@ FROM both_lists GROUP BY vendor
 """
 )
 
+def consent_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour from which each site's consented share of pageviews settled at another level."""
+    return audience.consent_share_shift(cleaning.clean_events(read_raw_events(spark, data_dir)))
+
+
 def consent_funnel_by_domain_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and site, identified visitors who viewed, were asked, and gave consent."""
     return audience.consent_funnel(_clean(spark, data_dir))
@@ -346,3 +351,25 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT token) A
 FROM flagged WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(DISTINCT token) > 1
 """
 )
+
+CONSENT_SHARE_SHIFT_SQL = (
+    CLEAN_FLAGGED_SQL
+    + """,
+hours AS (
+  SELECT domain, datehour, count(*) AS n, sum(user_consent) AS c FROM flagged WHERE event_type = 'pageview' GROUP BY ALL
+),
+running AS (
+  SELECT domain, datehour, lead(datehour) OVER w AS next_hour, sum(n) OVER w AS n, sum(c) OVER w AS c,
+         sum(n) OVER (PARTITION BY domain) AS all_n, sum(c) OVER (PARTITION BY domain) AS all_c
+  FROM hours WINDOW w AS (PARTITION BY domain ORDER BY datehour)
+),
+ranked AS (
+  SELECT *, abs(all_n * c - all_c * n) AS d,
+         row_number() OVER (PARTITION BY domain ORDER BY abs(all_n * c - all_c * n) DESC, datehour) AS r
+  FROM running
+)
+SELECT domain, next_hour AS shift_datehour, c / n AS share_before, (all_c - c) / (all_n - n) AS share_after,
+       d / all_n / sqrt(all_c * (all_n - all_c) / all_n) AS strength
+FROM ranked WHERE r = 1 AND d > 0
+"""
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from consent_analytics.operators import approximate, cleaning, metrics, tokens
-from consent_analytics.runtime import read_raw_events
+from consent_analytics.runtime import read_raw_events, stored
 
 
 def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +33,9 @@ def approx_vendor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct identified visitors per enabled vendor."""
     clean = cleaning.clean_events_with_token(read_raw_events(spark, data_dir))
     return approximate.vendor_reach_estimate(tokens.vendor_visitor_sets(clean))
+
+
+def visitor_reach_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated visitors per site in the last 24 hours and to date, answered from stored hourly summaries."""
+    summaries = approximate.visitor_summaries(cleaning.clean_events(read_raw_events(spark, data_dir)))
+    return approximate.reach_by_period(stored(summaries, "visitor-summaries"))

@@ -100,7 +100,7 @@ def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.archive_quarantine(read_event_archives(spark, data_dir))
 
 
-def _raw_table(spark: SparkSession, purpose: str, file_format: str = "parquet") -> str:
+def new_raw_table(spark: SparkSession, purpose: str, file_format: str = "parquet") -> str:
     """Create a raw table for this run and return its qualified name."""
     name = f"{DATABASE}.raw_events_{uuid.uuid4().hex[:12]}"
     base = checkpoint_root(spark).rstrip("/")
@@ -118,7 +118,7 @@ def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives to the report: quarantine, raw table of all members, report as Parquet."""
     stored = read_event_archives(spark, data_dir)
     write_table(archives.archive_quarantine(stored), work_dir(spark, "archive_quarantine"), partition_by=None)
-    table = _raw_table(spark, "archive_raw")
+    table = new_raw_table(spark, "archive_raw")
     load_partitions(spark, json_lines.raw_rows(archives.archive_events(stored)), table)
     report = metrics.hourly_report(cleaning.clean_events(read_raw_table(spark, table)))
     destination = work_dir(spark, "archive_report")
@@ -128,14 +128,14 @@ def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw events as an hour-partitioned catalog table and read it back through SQL."""
-    table = _raw_table(spark, "raw_table")
+    table = new_raw_table(spark, "raw_table")
     load_partitions(spark, read_raw_events(spark, data_dir), table)
     return read_raw_table(spark, table)
 
 
 def raw_table_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw events as a catalog table of JSON text and read it back through SQL."""
-    table = _raw_table(spark, "raw_json_table", "json")
+    table = new_raw_table(spark, "raw_json_table", "json")
     load_partitions(spark, read_raw_events(spark, data_dir), table)
     return read_raw_table(spark, table)
 
@@ -147,7 +147,7 @@ def delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_hours(spark: SparkSession, data_dir: str) -> str:
     """The raw table after loading the delivered hours over web_events; returns its name."""
-    table = _raw_table(spark, "reloaded_raw")
+    table = new_raw_table(spark, "reloaded_raw")
     load_partitions(spark, read_raw_events(spark, data_dir), table)
     load_partitions(spark, delivered_rows(spark, data_dir), table)
     return table

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from consent_analytics.operators import cleaning, sequences, visitors
+from consent_analytics.model import PAGEVIEW
+from consent_analytics.operators import cleaning, graph, sequences, visitors
 from consent_analytics.plans.sql import CLEAN_FLAGGED_SQL, EVENT_TIME_SQL
-from consent_analytics.runtime import read_raw_events
+from consent_analytics.runtime import read_raw_events, stored
 
 
 def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,25 @@ def returning_visitors_by_first_day(spark: SparkSession, data_dir: str) -> DataF
     return sequences.returning_visitors(_timed(spark, data_dir))
 
 
-_TIMED_SQL = (
+def site_rank_by_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites with the moves to and from them, ranked by how strongly visitors of ranked sites move on to them."""
+    views = _timed(spark, data_dir).where(F.col("event_type") == PAGEVIEW)
+    views = stored(views.select("user_id", "event_time", "datehour", "event_id", "domain"), "pageviews")
+    moves = stored(sequences.page_moves(views), "site-moves")
+    ranks = graph.walk_shares(views.select(F.col("domain").alias("node")).distinct(), moves)
+    ends = moves.select(F.inline(F.array(
+        F.struct(F.col("target").alias("node"), F.col("moves").alias("in"), F.lit(0).cast("long").alias("out")),
+        F.struct(F.col("source").alias("node"), F.lit(0).cast("long").alias("in"), F.col("moves").alias("out")),
+    ))).groupBy("node").agg(F.sum("in").alias("in"), F.sum("out").alias("out"))
+    return ranks.join(ends, "node", "left").select(
+        F.col("node").alias("domain"),
+        F.coalesce("in", F.lit(0)).alias("moves_in"),
+        F.coalesce("out", F.lit(0)).alias("moves_out"),
+        "rank",
+    )
+
+
+TIMED_SQL = (
     CLEAN_FLAGGED_SQL
     + """,
 timed AS (
@@ -65,10 +85,10 @@ sessions AS (
   FROM numbered GROUP BY domain, user_id, session
 )"""
 
-VISITOR_SESSIONS_SQL = _TIMED_SQL + _SESSIONS_SQL + " SELECT * FROM sessions"
+VISITOR_SESSIONS_SQL = TIMED_SQL + _SESSIONS_SQL + " SELECT * FROM sessions"
 
 VISITOR_CONSENT_HISTORY_SQL = (
-    _TIMED_SQL
+    TIMED_SQL
     + """,
 changes AS (
   SELECT *, CASE WHEN user_consent = lag(user_consent) OVER w THEN 0 ELSE 1 END AS opens
@@ -90,7 +110,7 @@ FROM periods
 )
 
 PAGEVIEW_CONSENT_IN_FORCE_SQL = (
-    _TIMED_SQL
+    TIMED_SQL
     + """
 SELECT v.datehour, v.event_id, v.domain, v.user_id, v.event_time, any_value(v.user_consent) AS user_consent,
        max(g.event_time) AS decided_at,
@@ -103,7 +123,7 @@ GROUP BY v.datehour, v.event_id, v.domain, v.user_id, v.event_time
 )
 
 PEAK_SIMULTANEOUS_VISITS_SQL = (
-    _TIMED_SQL
+    TIMED_SQL
     + _SESSIONS_SQL
     + """,
 daily AS (
@@ -125,7 +145,7 @@ FROM counted c GROUP BY domain, day
 )
 
 RETURNING_VISITORS_BY_FIRST_DAY_SQL = (
-    _TIMED_SQL
+    TIMED_SQL
     + """,
 days AS (SELECT DISTINCT domain, user_id, CAST(event_time AS DATE) AS day FROM timed WHERE event_type = 'pageview'),
 firsts AS (SELECT *, min(day) OVER (PARTITION BY domain, user_id) AS first_day FROM days),
@@ -136,3 +156,15 @@ counts AS (
 SELECT *, visitors / max(visitors) FILTER (WHERE days_later = 0) OVER (PARTITION BY domain, first_day) AS share FROM counts
 """
 )
+
+# Moves between sites, without the ranks.
+SITE_MOVES_SQL = (
+    TIMED_SQL
+    + """,
+steps AS (
+  SELECT lag(domain) OVER (PARTITION BY user_id ORDER BY event_time, datehour, event_id) AS source, domain AS target
+  FROM timed WHERE event_type = 'pageview'
+)
+SELECT source, target, CAST(count(*) AS BIGINT) AS moves FROM steps WHERE source <> target GROUP BY ALL
+"""
+)

@@ -112,6 +112,23 @@ def load_partitions(spark: SparkSession, rows: DataFrame, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def add_rows(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Add ``rows`` to the raw table; hours that it already holds keep their stored rows.
+
+    Adding the same delivery twice stores copies, which deduplication removes later.
+    """
+    (
+        rows.select(*RAW_COLUMNS)
+        .hint("rebalance", "datehour")
+        .write.mode("append")
+        .partitionBy("datehour")
+        .format(_table_format(spark, table))
+        .save(table_location(spark, table))
+    )
+    spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+
+
 def read_raw_table(spark: SparkSession, table: str) -> DataFrame:
     """Every row of the raw table, through SQL."""
     return spark.sql(f"SELECT {', '.join('`%s`' % c for c in RAW_COLUMNS)} FROM {_check_name(table)}")
