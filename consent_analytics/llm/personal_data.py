@@ -5,18 +5,21 @@ their form. What they miss, such as a phone number written without its country
 code, is often given away by its surroundings or by the same number elsewhere in
 the document. A conditional random field labels every token that holds a digit
 or ``@``: neighbouring tokens are linked, and so is each token with the next one
-of the same letters and digits, however far away. Loopy belief propagation lets
-them agree on their labels. Its spans are added where no rule has found anything.
+of the same letters and digits, or the same last digits, however far away. Loopy belief propagation lets
+them agree on their labels. Its spans are added where no rule has found anything,
+if they have as many digits as their kind and a card passes its checksum.
 
 The field is trained piece by piece on what the rules find in a sample of texts:
 token weights by logistic regression, link weights from how often linked tokens
-share a kind.
+share a kind. In half of the texts the found numbers first lose the signs that the rules
+go by, so that the field learns to do without them.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+COUNTRY_CODE = re.compile(r"\+(?:[0-9]{1,3}[ .-]+)?")
 SIGNAL = re.compile(r"[0-9@]\S*")
 EDGES = ".,;:!?\"'*#$%&|[]{}<>="
 SPANS = T.ArrayType(
@@ -82,6 +86,37 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def disguised(text: str, spans: list[tuple[str, int, int]]) -> tuple[str, list[tuple[str, int, int]]]:
+    """The text with phone numbers without country code and dots within cards, and its spans as they now lie.
+
+    Of overlapping spans only the first is kept.
+    """
+    parts, moved, end, length = [], [], 0, 0
+    for kind, a, b in sorted(spans, key=lambda s: s[1:]):
+        if a < end:
+            continue
+        item = text[a:b]
+        if kind == "phone":
+            item = COUNTRY_CODE.sub("", item, count=1)
+        elif kind == "card":
+            item = item.replace(" ", ".").replace("-", ".")
+        length += a - end
+        parts += [text[end:a], item]
+        moved.append((kind, length, length + len(item)))
+        length, end = length + len(item), b
+    return "".join([*parts, text[end:]]), moved
+
+
+def _plausible(kind: str, value: str) -> bool:
+    """Whether what the field takes for this kind can be one."""
+    digits = "".join(filter(str.isdigit, value))
+    if kind == "card":
+        return digits.isascii() and 13 <= len(digits) <= 19 and _passes_luhn(digits)
+    if kind == "phone":
+        return 7 <= len(digits) <= 15
+    return "@" in value if kind == "email" else bool(IP.search(value))
+
+
 @dataclass
 class Token:
     start: int
@@ -124,15 +159,16 @@ def tokens(text: str, spans: list[tuple[str, int, int]]) -> list[Token]:
 
 
 def links(found: list[Token]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Pairs of neighbours, and each token with the next of the same letters and digits."""
+    """Pairs of neighbours, and each token with the next of the same letters and digits or, for numbers, last six digits."""
     near = [(i, i + 1) for i in range(len(found) - 1) if found[i + 1].start - found[i].end <= 2]
     last: dict[str, int] = {}
     same = []
     for i, token in enumerate(found):
         if len(token.core) >= 4:
-            if token.core in last:
-                same.append((last[token.core], i))
-            last[token.core] = i
+            core = token.core[-6:] if token.core.isdigit() else token.core
+            if core in last:
+                same.append((last[core], i))
+            last[core] = i
     return near, same
 
 
@@ -225,7 +261,12 @@ def train(docs: DataFrame, text: str = "text") -> Field:
 
     def start():
         def compute(texts: pa.Array) -> list[pa.Array]:
-            found = [[vars(t) for t in tokens(x, rule_spans(x))] for x in texts.to_pylist()]
+            found = []
+            for x in texts.to_pylist():
+                spans = rule_spans(x)
+                if crc32(x.encode("utf-8", "replace")) % 2:
+                    x, spans = disguised(x, spans)
+                found.append([vars(t) for t in tokens(x, spans)])
             return [pa.array(found, T_ARROW)]
 
         return compute
@@ -262,6 +303,7 @@ def all_spans(text: str, field: Field) -> list[tuple[str, int, int, bool]]:
                 out[-1] = (*out[-1][:2], token.end, False)
             else:
                 out.append((KINDS[label - 1], token.start, token.end, False))
+    out = [s for s in out if s[3] or _plausible(s[0], text[s[1] : s[2]])]
     return sorted(out, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

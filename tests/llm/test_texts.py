@@ -95,6 +95,38 @@ def test_repeated_numbers_share_a_kind_and_are_redacted(spark, odd):
     assert found.columns == ["doc_id", "text", "score", "token_ids", "spans"] and found.count() == len(ODD)
 
 
+def test_numbers_that_the_rules_miss_are_found(spark, odd):
+    pick = random.Random(8)
+
+    def number():
+        # Made-up phone numbers.
+        return f"({pick.randrange(200, 999)}) {pick.randrange(200, 999)}-{pick.randrange(1000, 9999)}"
+
+    def text(item):
+        return " ".join([*_words(8, pick.randrange(999)), item, *_words(5, pick.randrange(999)), str(pick.randrange(5000))])
+
+    known = [(i, text(f"+1 {number()}" if i % 2 else "4845 1681 1440 7329"), "", "", "") for i in range(600)]
+    field = personal_data.train(spark.createDataFrame(known, odd.schema))
+    found = 0
+    for _ in range(200):
+        item = number()
+        body = text(item)
+        start = body.index(item)
+        assert personal_data.rule_spans(body) == []
+        found += personal_data.all_spans(body, field) == [("phone", start, start + len(item), False)]
+    assert found >= 180
+    # The last digit breaks the checksum.
+    assert personal_data.all_spans(text("4845.1681.1440.7328"), field) == []
+    assert [s[0] for s in personal_data.all_spans(text("4845.1681.1440.7329"), field)] == ["card"]
+
+
+def test_disguised_items_keep_their_places():
+    text = "a +1 (132) 555-1352, b 4845 1681 1440 7329 c x@y.example"
+    hidden, spans = personal_data.disguised(text, personal_data.rule_spans(text))
+    assert hidden == "a (132) 555-1352, b 4845.1681.1440.7329 c x@y.example"
+    assert [(k, hidden[a:b]) for k, a, b in spans] == [("phone", "(132) 555-1352"), ("card", "4845.1681.1440.7329"), ("email", "x@y.example")]
+
+
 def test_benchmark_windows_match_brute_force(spark, odd):
     words = _words(40, 5)
     items = [(1, " ".join(words[:14])), (2, "Short, item"), (3, None), (None, "x y"), (5, "..."), (1, " ".join(words[:14]))]
