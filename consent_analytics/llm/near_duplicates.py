@@ -10,7 +10,7 @@ picks are candidates; the exact weighted similarity of their whole texts decides
 
 Equal texts are one text from the start. In each bucket of texts that agree in a band,
 every text is first compared with one leader: the text whose picks most others share, as
-the original of many edited copies does, then with others. That joins nearly all copies. At last every text meets
+the original of many edited copies does. That joins nearly all copies. At last every text meets
 all texts of its bucket that are still in another class. A sketch of further picks tells pairs that are
 far from similar, so that only the others have their whole texts compared.
 """
@@ -35,7 +35,6 @@ from consent_analytics.runtime import stored, work_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS_PER_BAND = 12, 4
-LEADER_TURNS = 2
 SKETCH_PICKS, PICKS_PER_WORD = 192, 16
 SKETCH = [f"sketch_{i}" for i in range(SKETCH_PICKS // PICKS_PER_WORD)]
 # Texts at a similarity of 0.8 are seen to differ in 36 of 192 picks on average, in more than this with a probability of 0.02.
@@ -195,14 +194,10 @@ def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.join(spans.where("least < most").select("bucket"), "bucket", "left_semi")
 
 
-def _pairs_with_leaders(members: DataFrame, turn: int) -> DataFrame:
-    """Each text of a bucket with one leader, unless both are in the same component.
-
-    That is first the text that shares buckets with the most others, then a random one.
-    """
-    order = F.struct("neighbours", "text_key") if not turn else F.struct(F.xxhash64("text_key", F.lit(turn)), "text_key")
-    best = members.groupBy("bucket").agg(F.max_by(F.struct("text_key", "component"), order).alias("leader"))
-    met = members.join(best, "bucket").where("component != leader.component")
+def _pairs_with_leaders(members: DataFrame) -> DataFrame:
+    """Each text of a bucket with its leader, the one that shares buckets with the most others."""
+    best = members.groupBy("bucket").agg(F.max(F.struct("neighbours", "text_key")).alias("leader"))
+    met = members.join(best, "bucket").where("text_key != leader.text_key")
     one, two = F.col("text_key"), F.col("leader.text_key")
     return met.select(F.least(one, two).alias("one"), F.greatest(one, two).alias("two")).distinct()
 
@@ -264,15 +259,16 @@ def _text_classes(rows: DataFrame) -> DataFrame:
     members = stored(shared.select("text_key", "neighbours", F.inline("buckets")), "near-duplicates")
     bodies = stored(whole.select("text_key", "body").join(members.select("text_key").distinct(), "text_key", "left_semi"), "near-duplicates")
     links = work_dir(spark, "near-duplicates")
-    apart = members.withColumn("component", F.col("text_key"))
-    for turn in range(LEADER_TURNS + 1):
-        if turn:
-            apart = stored(_apart(members, components), "near-duplicates")
-        pairs = _pairs_with_leaders(apart, turn) if turn < LEADER_TURNS else _pairs_apart(apart, bodies, rarity)
+
+    def joined(pairs: DataFrame) -> DataFrame:
         found = _linked(stored(pairs, "near-duplicates"), bodies, rarity)
         found.write.mode("append").parquet(links)
         components = connected_components(spark.read.schema(found.schema).parquet(links))
-        components = components.withColumnRenamed("node", "text_key")
+        return components.withColumnRenamed("node", "text_key")
+
+    components = joined(_pairs_with_leaders(members))
+    apart = stored(_apart(members, components), "near-duplicates")
+    components = joined(_pairs_apart(apart, bodies, rarity))
     classes = texts.join(components, "text_key", "left").select(
         "text_key", "id", F.coalesce("component", "text_key").alias("component")
     )
