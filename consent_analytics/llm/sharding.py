@@ -56,7 +56,9 @@ def interleaved_shards(rows: DataFrame, source: str, key: str, shards: int, seed
     total = inner.count()
     ranges = max(1, -(-total // RANGE_ROWS))
     placed = _ranked(inner, ["source"], "shuffled", [], ranges, "rank").join(sizes, "source")
-    placed = placed.withColumn("fraction", (F.col("rank") + 0.5) / F.col("size")).drop("size", "rank")
+    # Each source starts at its own point of the first step, or all sources of one row would stand in the middle.
+    start = F.xxhash64("source") / F.lit(2.0**64) + 0.5
+    placed = placed.withColumn("fraction", (F.col("rank") + start) / F.col("size")).drop("size", "rank")
     ordered = _ranked(
         stored(placed.withColumn("all", F.lit(0)), "shards"), ["all"], "fraction", ["source", "shuffled"], ranges, "place"
     )

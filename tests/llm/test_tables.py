@@ -29,6 +29,12 @@ def test_every_shard_has_the_mixture(spark, tmp_path):
     assert sorted((r["shard"], r["slot"]) for r in few) == [(0, 0), (1, 0), (2, 0)]
 
 
+def test_sources_of_one_row_spread_over_all_shards(spark):
+    docs = spark.createDataFrame([(i, "big" if i % 2 else f"site{i}") for i in range(2_000)], "id long, source string")
+    found = sharding.interleaved_shards(docs, "source", "id", 10).where("source = 'big'").groupBy("shard").count().collect()
+    assert len(found) == 10 and all(70 <= r["count"] <= 130 for r in found)
+
+
 def test_totals_for_every_limit(spark):
     pick = random.Random(1)
     lengths = [pick.choice([0, 1, 5, 900, 5_000, pick.randrange(20_000)]) for _ in range(500)]
