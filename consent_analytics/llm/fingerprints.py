@@ -116,7 +116,7 @@ def _near(one: str, two: str) -> Column:
 
 def _labelled(prints: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
-    return prints.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    return prints.join(components.hint("merge"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def linked_fingerprints(prints: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
             F.max("component").alias("most"), F.max("home").alias("has_home"),
         )
         mixed = mixed.where("has_home and least < most").select("anchor", "leader")
-        met = there.join(mixed, "anchor")
+        met = there.join(mixed.hint("merge"), "anchor")
         if turn < LEADER_TURNS:
             found = met.where(_near("fingerprint", "leader") & (F.col("fingerprint") != F.col("leader")))
             found = found.select(F.col("fingerprint").alias("one"), F.col("leader").alias("two"))
@@ -151,7 +151,7 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
             met = stored(met.select("anchor", "home", "fingerprint", "component"), "fingerprints")
             at_home = met.where("home").select("anchor", F.col("fingerprint").alias("one"), F.col("component").alias("own"))
             others = met.select("anchor", F.col("fingerprint").alias("two"), "component")
-            found = at_home.join(others, "anchor").where((F.col("own") != F.col("component")) & _near("one", "two"))
+            found = at_home.join(others.hint("merge"), "anchor").where((F.col("own") != F.col("component")) & _near("one", "two"))
             found = found.select("one", "two")
         links = stored(links.union(found).distinct(), "fingerprints")
         labelled = stored(_labelled(prints, links).repartition(partitions, "fingerprint"), "fingerprints")
@@ -171,7 +171,7 @@ def linked_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     marked = stored(with_fingerprints(rows, "body"), "fingerprints")
     prints = marked.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("id"))
     prints = stored(prints, "fingerprints")
-    components = linked_fingerprints(prints.select("fingerprint", "copies")).join(prints, "fingerprint")
+    components = linked_fingerprints(prints.select("fingerprint", "copies")).join(prints.hint("merge"), "fingerprint")
     least = components.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = components.select("fingerprint", "component").join(least, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select(F.col("id").alias(doc_id), "fingerprint", "component_id")
+    named = components.select("fingerprint", "component").join(least.hint("merge"), "component").select("fingerprint", "component_id")
+    return marked.join(named.hint("merge"), "fingerprint").select(F.col("id").alias(doc_id), "fingerprint", "component_id")

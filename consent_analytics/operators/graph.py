@@ -4,7 +4,9 @@ Components use alternating star contraction: every node repeatedly passes its
 least neighbour on to its other neighbours, which turns each component into a
 star around its least node in a number of rounds that grows with the logarithm
 of its size, long chains included. The edges of each round are written to the
-shared checkpoint folder, so a lost executor costs at most one round.
+shared checkpoint folder, so a lost executor costs at most one round. Their
+joins always sort and merge: tables sent to every executor would pass through the
+driver, round after round.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ def _pass_to_larger(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("parent", "node"))
     least = both.groupBy("node").agg(F.min("parent").alias("least"))
     return (
-        both.join(least, "node")
+        both.join(least.hint("merge"), "node")
         .where(F.col("parent") > F.col("node"))
         .select(F.col("parent").alias("node"), F.least("node", "least").alias("parent"))
         .distinct()
@@ -31,7 +33,7 @@ def _pass_to_smaller(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.min("parent").alias("least"))
     moved = (
-        edges.join(least, "node")
+        edges.join(least.hint("merge"), "node")
         .where(F.col("parent") > F.col("least"))
         .select(F.col("parent").alias("node"), F.col("least").alias("parent"))
     )

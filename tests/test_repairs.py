@@ -94,3 +94,10 @@ def test_forecast_divides_by_the_days_that_cover_the_hour(spark):
     rows = [(f"{h}{i}", "pageview", "a", h, "u", "FR", 1) for h in hours for i in range(3)]
     found = learning.hourly_forecast(spark.createDataFrame(rows, CLEAN_SCHEMA)).collect()
     assert len(found) == 24 and {r["forecast"] for r in found} == {3.0}
+
+
+def test_component_rounds_keep_their_tables_out_of_the_driver(spark):
+    edges = spark.range(100).selectExpr("id + 1 AS node", "id AS parent")
+    for turn in (graph._pass_to_larger, graph._pass_to_smaller):
+        plan = turn(edges)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
