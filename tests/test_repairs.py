@@ -101,3 +101,10 @@ def test_component_rounds_keep_their_tables_out_of_the_driver(spark):
     for turn in (graph._pass_to_larger, graph._pass_to_smaller):
         plan = turn(edges)._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_sink_writes_one_file_for_an_hour(spark, tmp_path):
+    rows = spark.range(0, 2_000, 1, 16).selectExpr("concat('h', id % 3) AS datehour", "string(id) AS id")
+    sinks.replace_hours(spark, str(tmp_path / "table"), rows, rows.schema)
+    assert [len(list((tmp_path / "table" / f"datehour=h{i}").glob("*.parquet"))) for i in range(3)] == [1, 1, 1]
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 2_000
