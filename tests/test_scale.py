@@ -34,6 +34,15 @@ def _events():
     ]
 
 
+def test_site_clusters_read_events_once(spark):
+    # Tokens made up for the test.
+    rows = [row + ((YES, NO, None)[i % 5 % 3],) for i, row in enumerate(_events())]
+    schema = CLEAN_SCHEMA.simpleString()[len("struct<"):-1] + ",token:string"
+    clean, read = _counted(spark, rows, schema)
+    assert learning.cluster_sites(learning.consent_profiles(clean), k=2).count() == 5
+    assert read.value == 60
+
+
 @pytest.mark.parametrize("clean", [cleaning.clean_events, cleaning.clean_events_with_time, cleaning.clean_events_with_token])
 def test_clean_events_sort_after_dealing_by_key(spark, clean):
     plan = clean(raw_frame(spark, EDGE_ROWS))._jdf.queryExecution().executedPlan().toString()
