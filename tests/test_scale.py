@@ -49,6 +49,14 @@ def test_site_clusters_read_events_once(spark):
     assert read.value == 60
 
 
+def test_json_table_is_stored_packed(spark, sf0001):
+    table = ingest.new_raw_table(spark, "packed_json", "json")
+    ingest.load_partitions(spark, raw_frame(spark, EDGE_ROWS), table)
+    files = [f for _, _, names in os.walk(table_location(spark, table).removeprefix("file:")) for f in names]
+    assert [f for f in files if f.endswith(".json.gz")] and not [f for f in files if f.endswith(".json")]
+    assert spark_rows(ingest.read_raw_table(spark, table)) == spark_rows(raw_frame(spark, EDGE_ROWS))
+
+
 @pytest.mark.parametrize("clean", [cleaning.clean_events, cleaning.clean_events_with_time, cleaning.clean_events_with_token])
 def test_clean_events_sort_after_dealing_by_key(spark, clean):
     plan = clean(raw_frame(spark, EDGE_ROWS))._jdf.queryExecution().executedPlan().toString()
