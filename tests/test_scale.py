@@ -40,6 +40,12 @@ def test_consent_model_reads_events_once(spark):
     assert read.value == 60
 
 
+def test_forecast_reads_events_once(spark):
+    clean, read = _counted(spark, _events(), CLEAN_SCHEMA)
+    assert learning.hourly_forecast(clean).count() == 5 * 24
+    assert read.value == 60
+
+
 def test_site_clusters_read_events_once(spark):
     # Tokens made up for the test.
     rows = [row + ((YES, NO, None)[i % 5 % 3],) for i, row in enumerate(_events())]
