@@ -68,15 +68,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def site_components(clean: DataFrame) -> DataFrame:
     """Per domain: ``component`` (least domain connected to it) and its ``size``.
 
-    Visitor rows are read once: each visitor links its least site to its other
-    sites, and the components are found on those distinct site links.
+    Events are read once, for the distinct sites of each visitor. Each visitor links its
+    least site to its other sites, and the components are found on those distinct site links.
     """
-    visits = clean.where(F.col("user_id").isNotNull()).select("user_id", "domain").distinct()
+    seen = stored(clean.select("user_id", "domain").distinct(), "visited-sites")
+    visits = seen.where(F.col("user_id").isNotNull())
     least = visits.groupBy("user_id").agg(F.min("domain").alias("least"))
     links = visits.join(least, "user_id").where(F.col("domain") != F.col("least"))
     found = connected_components(links.select("domain", "least"))
     labels = (
-        clean.select("domain")
+        seen.select("domain")
         .distinct()
         .join(found, F.col("domain") == F.col("node"), "left")
         .select("domain", F.coalesce("component", "domain").alias("component"))

@@ -46,6 +46,12 @@ def test_forecast_reads_events_once(spark):
     assert read.value == 60
 
 
+def test_site_components_read_events_once(spark):
+    clean, read = _counted(spark, _events(), CLEAN_SCHEMA)
+    assert graph.site_components(clean).count() == 5
+    assert read.value == 60
+
+
 def test_site_clusters_read_events_once(spark):
     # Tokens made up for the test.
     rows = [row + ((YES, NO, None)[i % 5 % 3],) for i, row in enumerate(_events())]
