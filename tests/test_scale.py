@@ -52,6 +52,12 @@ def test_site_components_read_events_once(spark):
     assert read.value == 60
 
 
+def test_crawler_scores_read_events_once(spark):
+    clean, read = _counted(spark, _events(), CLEAN_SCHEMA)
+    assert learning.crawler_scores(clean).count() == 7
+    assert read.value == 60
+
+
 def test_site_clusters_read_events_once(spark):
     # Tokens made up for the test.
     rows = [row + ((YES, NO, None)[i % 5 % 3],) for i, row in enumerate(_events())]
