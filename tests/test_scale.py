@@ -67,6 +67,14 @@ def test_site_clusters_read_events_once(spark):
     assert read.value == 60
 
 
+def test_reconciliation_reads_events_once(spark, sf0001, monkeypatch):
+    rows = [tuple(row) for row in raw_frame(spark, EDGE_ROWS).collect()]
+    raw, read = _counted(spark, rows, RAW_SCHEMA)
+    monkeypatch.setattr(reports, "read_raw_events", lambda *_: raw)
+    assert reports.report_reconciliation(spark, sf0001).where("balanced").count() == 2
+    assert read.value == len(rows)
+
+
 def test_json_table_is_stored_packed(spark, sf0001):
     table = ingest.new_raw_table(spark, "packed_json", "json")
     ingest.load_partitions(spark, raw_frame(spark, EDGE_ROWS), table)
