@@ -100,3 +100,20 @@ def test_complete_events_are_the_complete_survivors(spark):
     for rows in (raw, raw.withColumn("id", F.lit("same"))):
         expected = cleaning.drop_incomplete(cleaning.deduplicate(rows))
         assert spark_rows(cleaning.complete_events(rows)) == spark_rows(expected)
+
+
+def test_stored_events_are_cleaned_without_their_tokens(spark):
+    # Copies of events whose tokens agree or differ in their flags, made up for the test.
+    copies = [
+        (name, "2021-01-23 10:00:00", "pageview", site, ("u", "FR", token), "2021-01-23-10")
+        for name, tokens in (("same", (YES, YES + " ")), ("differ", (YES, NO, None)), ("one", (YES,)))
+        for site in ("b", "a") for token in tokens
+    ]
+    raw = raw_frame(spark, EDGE_ROWS + copies)
+    light = cleaning.without_needless_tokens(raw).where("user.token is not null")
+    assert {r["id"] for r in light.where("datehour = '2021-01-23-10' and user.id = 'u'").collect()} >= {"differ"}
+    assert not light.where("id in ('same', 'one')").count()
+    for rows in (raw, raw.withColumn("id", F.lit("same"))):
+        assert spark_rows(cleaning.clean_stored_events(rows)) == spark_rows(cleaning.clean_events(rows))
+        timed = cleaning.clean_stored_events_with_time(rows)
+        assert spark_rows(timed) == spark_rows(cleaning.clean_events_with_time(rows))
