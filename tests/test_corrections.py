@@ -56,6 +56,22 @@ def test_erasure_takes_nameless_copies_and_leaves_other_sites(spark):
     assert Counter(r["id"] for r in read_raw_table(spark, table).collect()) == Counter(["g3", "p2", None])
 
 
+def test_erasure_takes_events_without_id_and_keeps_the_table_packed(spark):
+    from consent_analytics.plans.ingest import new_raw_table
+    from consent_analytics.sources.tables import load_partitions, read_raw_table
+
+    # Made-up events without an id: only those of u1 on a.example go.
+    rows = [(None, str(i), "pageview", site, user(who, "FR", YES), H10) for i, (site, who) in enumerate(
+        [("a.example", "u1"), ("a.example", "u1"), ("a.example", "u2"), ("b.example", "u1"), (None, "u1"), ("a.example", None)]
+    )] + [(None, None, None, None, None, H10)]
+    table = new_raw_table(spark, "nameless_erasure_test")
+    load_partitions(spark, raw_frame(spark, rows), table)
+    corrections.erase_visitors(spark, table, spark.createDataFrame([("a.example", "u1")], "domain string, user_id string"))
+    left = read_raw_table(spark, table)
+    assert Counter(r["datetime"] for r in left.collect()) == Counter(["2", "3", "4", "5", None])
+    assert all(name.endswith(".zstd.parquet") for name in left.inputFiles())
+
+
 def test_visitor_rows_are_found_in_every_file_and_member(spark):
     raw = raw_frame(spark, [("e1", None, None, None, user("u1", None, None), H10)] * 2 + [(None, None, None, None, None, H10)])
     # Made-up deliveries, some in places that loads skip.
